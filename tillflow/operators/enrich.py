@@ -18,7 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.schema import CUSTOMER_COLUMNS, ENRICHED_COLUMNS, SALE_KEEP_COLUMNS
+from tillflow.schema import (
+    CUSTOMER_COLUMNS,
+    ENRICHED_COLUMNS,
+    SALE_KEEP_COLUMNS,
+    SALES_PERSON_COLUMNS,
+    STORE_COLUMNS,
+)
 
 
 def customer_dimension(shoppers: DataFrame) -> DataFrame:
@@ -58,17 +64,20 @@ def _carry(sales: DataFrame, carry: tuple[str, ...] | None) -> tuple[str, ...]:
 
 def join_customer(sales: DataFrame, shoppers: DataFrame, carry: tuple[str, ...] | None = None) -> DataFrame:
     carry = _carry(sales, carry)
-    return _sale_part(sales, carry).join(customer_dimension(shoppers), "customer_id")
+    joined = _sale_part(sales, carry).join(customer_dimension(shoppers), "customer_id")
+    return joined.select(*carry, *SALE_KEEP_COLUMNS, *CUSTOMER_COLUMNS)
 
 
 def join_store(sales: DataFrame, shops: DataFrame, carry: tuple[str, ...] | None = None) -> DataFrame:
     carry = _carry(sales, carry)
-    return _sale_part(sales, carry).join(store_dimension(shops), "store_id")
+    joined = _sale_part(sales, carry).join(store_dimension(shops), "store_id")
+    return joined.select(*carry, *SALE_KEEP_COLUMNS, *STORE_COLUMNS)
 
 
 def join_sales_team(sales: DataFrame, sales_team: DataFrame, carry: tuple[str, ...] | None = None) -> DataFrame:
     carry = _carry(sales, carry)
-    return _sale_part(sales, carry).join(sales_person_dimension(sales_team), "sales_person_id")
+    joined = _sale_part(sales, carry).join(sales_person_dimension(sales_team), "sales_person_id")
+    return joined.select(*carry, *SALE_KEEP_COLUMNS, *SALES_PERSON_COLUMNS)
 
 
 def enrich_sales(
