@@ -71,7 +71,15 @@ def _value_at(pos: Column) -> Column:
 
 
 def split_rows(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("values", split_csv_values(F.col("line")))
+    """Add ``values``, the line split into fields.
+
+    The split is produced by a generator (one element per line) rather than
+    a plain projection: filters that Catalyst infers downstream, such as
+    the not-null keys of inner joins, cannot be pushed below a generator
+    that produces their input, so each line is split exactly once instead of
+    once per pushed-down predicate.
+    """
+    return lines.select("*", F.explode(F.array(split_csv_values(F.col("line")))).alias("values"))
 
 
 def csv_scan(rows: DataFrame) -> DataFrame:

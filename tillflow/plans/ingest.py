@@ -1,10 +1,10 @@
 """From a landing area to typed sales rows, with the file list fixed first.
 
 ``ingest`` composes the file and row operators.  The per-file table (layouts
-of the accepted files) is materialised with ``checkpoint`` into the shared
+of the accepted files) is written as a Parquet table in the shared
 checkpoint folder: that fixes the run's file list, cuts the lineage back to
-the per-file aggregation, and makes its row count cheap, which decides
-whether it is joined to the lines as a broadcast.  The lines are read once
+the per-file aggregation (one pass over the lines), and makes its row count
+cheap, which decides whether it is joined to the lines as a broadcast.  The lines are read once
 more, without a shuffle, to produce the rows.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import files as fo
 from tillflow.operators import rows as ro
 from tillflow.plans.sizing import broadcast_if_bounded
-from tillflow.plans.workspace import checkpoint_root
+from tillflow.plans.workspace import new_work_dir
 from tillflow.sources.landing import LandingArea
 
 
@@ -57,8 +57,9 @@ def ingest(
     profile = fo.profile_files(area)
     if verdicts is None:
         verdicts = fo.file_verdicts(profile)
-    checkpoint_root(spark)
-    layouts = ro.accepted_layouts(verdicts).checkpoint(eager=True)
+    layouts_path = new_work_dir(spark, "layouts")
+    ro.accepted_layouts(verdicts).write.parquet(layouts_path)
+    layouts = spark.read.parquet(layouts_path)
     joined_layouts, count = broadcast_if_bounded(layouts)
     lines = ro.data_lines(area, joined_layouts)
     rows = ro.split_rows(lines)

@@ -39,10 +39,24 @@ class LandingArea:
         )
 
 
-def from_tables(files: DataFrame, lines: DataFrame) -> LandingArea:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame read as fewer splits than the session has cores.
+
+    Parsing lines is CPU-bound, and a line table stored as a couple of large
+    row groups would otherwise be parsed by a couple of tasks.  Inputs that
+    already arrive as at least ``min_partitions`` splits (every large input
+    does) are returned unchanged, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def from_tables(files: DataFrame, lines: DataFrame, min_partitions: int | None = None) -> LandingArea:
     return LandingArea(
         files.select("file_id", "file_location", "file_name", "modified_at"),
-        lines.select("file_id", "line_no", "line"),
+        spread(lines.select("file_id", "line_no", "line"), min_partitions),
     )
 
 
