@@ -10,8 +10,9 @@ plans and event logs, so those must be protected like the key itself.
 * ``encrypt_cbc``: AES-256-CBC with PKCS#7 padding and a given 16-byte IV;
   the text is base64 of IV and ciphertext.  Equal inputs give equal texts.
 
-Base64 is produced with ``to_char(..., 'base64')``, which never wraps lines.
-NULL stays NULL.
+Spark's base64 output may be wrapped into 76-character lines (depending on
+``spark.sql.chunkBase64String.enabled``); the line breaks are removed, so
+every text is one line whatever the session setting.  NULL stays NULL.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _check_key(key: bytes) -> None:
 
 
 def _to_base64(binary: Column) -> Column:
-    return F.to_char(binary, F.lit("base64"))
+    return F.regexp_replace(F.base64(binary), "[\r\n]", "")
 
 
 def encrypt_gcm(text: Column, key: bytes) -> Column:

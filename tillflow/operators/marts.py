@@ -36,19 +36,15 @@ def customer_monthly_sales(customer_detail: DataFrame, with_count: bool = False)
     """Spend per customer and 'yyyy-MM' month with full name, address and phone.
 
     Name, address and phone are functions of ``customer_id`` (a dimension
-    key), so they are taken once per group with ``first`` rather than widening
-    the grouping key.
+    key), so adding them to the grouping key leaves the groups unchanged and
+    keeps every aggregate buffer fixed-width: Spark then uses hash
+    aggregation with a map-side partial step instead of sorting all rows.
     """
     grouped = (
         customer_detail.withColumn("sales_date_month", month_key(F.col("sales_date")))
-        .groupBy("customer_id", "sales_date_month")
-        .agg(
-            F.first(full_name(F.col("first_name"), F.col("last_name"))).alias("full_name"),
-            F.first("address").alias("address"),
-            F.first("phone_number").alias("phone_number"),
-            _total().alias("total_sales"),
-            F.count(F.lit(1)).alias("sales_count"),
-        )
+        .groupBy("customer_id", "sales_date_month", "first_name", "last_name", "address", "phone_number")
+        .agg(_total().alias("total_sales"), F.count(F.lit(1)).alias("sales_count"))
+        .withColumn("full_name", full_name(F.col("first_name"), F.col("last_name")))
     )
     cols = ["customer_id", "full_name", "address", "phone_number", "sales_date_month", "total_sales"]
     return grouped.select(*cols, *(["sales_count"] if with_count else []))
@@ -63,12 +59,17 @@ def customer_daily_sales(customer_detail: DataFrame, with_count: bool = False) -
 
 
 def sales_team_monthly_sales(sales_team_detail: DataFrame, with_count: bool = False) -> DataFrame:
-    grouped = sales_team_detail.groupBy("store_id", "sales_person_id", "sales_month").agg(
-        F.first(full_name(F.col("sales_person_first_name"), F.col("sales_person_last_name"))).alias(
-            "full_name"
-        ),
-        _total().alias("total_sales"),
-        F.count(F.lit(1)).alias("sales_count"),
+    """Sales per store, salesperson and month with the salesperson's full name.
+
+    The name columns are functions of ``sales_person_id`` and join the
+    grouping key for the same reason as in ``customer_monthly_sales``.
+    """
+    grouped = (
+        sales_team_detail.groupBy(
+            "store_id", "sales_person_id", "sales_month", "sales_person_first_name", "sales_person_last_name"
+        )
+        .agg(_total().alias("total_sales"), F.count(F.lit(1)).alias("sales_count"))
+        .withColumn("full_name", full_name(F.col("sales_person_first_name"), F.col("sales_person_last_name")))
     )
     cols = ["store_id", "sales_person_id", "full_name", "sales_month", "total_sales"]
     return grouped.select(*cols, *(["sales_count"] if with_count else []))
