@@ -38,6 +38,7 @@ from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.plans.ingest import ingest
+from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
 from tillflow.schema import ENRICHED_COLUMNS, TOTAL
 from tillflow.sinks.files import publish_snapshot, version_of, write_partitioned
@@ -183,10 +184,10 @@ class SalesBatchJob:
         runs = self.store.closed_runs().unionByName(
             self.spark.createDataFrame([(self.run_id,)], "run_id string")
         ).distinct()
-        fact = self.store.fact(self.fact_schema).join(F.broadcast(runs), "run_id", "left_semi")
-        fact = fact.join(
-            F.broadcast(touched), F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi"
-        )
+        runs, _ = broadcast_if_bounded(self.store.write_run_table(runs, "readable_runs", self.run_id))
+        touched, _ = broadcast_if_bounded(self.store.write_run_table(touched, "touched", self.run_id))
+        fact = self.store.fact(self.fact_schema).join(runs, "run_id", "left_semi")
+        fact = fact.join(touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi")
         enriched = fact.select(*ENRICHED_COLUMNS)
         cust = mo.customer_monthly_sales(mo.customer_detail_mart(enriched))
         team = mo.sales_team_incentive(

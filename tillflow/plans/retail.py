@@ -19,6 +19,7 @@ from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.operators import rows as ro
 from tillflow.plans.ingest import Ingested, ingest
+from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS
 from tillflow.sources.tables import RetailTables
 
@@ -40,6 +41,18 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return eo.enrich_sales(ing.conformed(), t.shoppers, t.shops, t.sales_team)
 
 
+def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched sales written once to the shared checkpoint folder.
+
+    For reports that read the enriched sales more than once (an aggregate
+    joined back, several marts side by side): each branch then scans the
+    written table instead of parsing every landed line again.
+    """
+    path = new_work_dir(spark, "enriched")
+    _enriched(spark, folder).select(*ENRICHED_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- files -------------------------------------------------------------------
 
 
@@ -167,7 +180,7 @@ def sales_team_incentive_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_month_total(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.customer_month_total(mo.customer_detail_mart(_enriched(spark, folder)))
+    return mo.customer_month_total(mo.customer_detail_mart(_enriched_table(spark, folder)))
 
 
 def customer_mart_date_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +188,7 @@ def customer_mart_date_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.mart_reconciliation(_enriched(spark, folder))
+    return mo.mart_reconciliation(_enriched_table(spark, folder))
 
 
 # -- ledger ------------------------------------------------------------------

@@ -85,7 +85,7 @@ def run_id_of_batch(batch_id: int) -> str:
 def closed_fact(store: SalesStore) -> DataFrame:
     """Enriched sales of the runs the ledger records as closed."""
     fact = store.spark.read.parquet(store.path("fact"))
-    return fact.join(F.broadcast(store.closed_runs()), "run_id", "left_semi")
+    return fact.join(store.closed_runs(), "run_id", "left_semi")
 
 
 @dataclass
@@ -176,8 +176,10 @@ class IncrementalSalesJob:
         runs = self.store.closed_runs().unionByName(
             self.spark.createDataFrame([(run_id,)], "run_id string")
         ).distinct()
-        rows = fact.join(F.broadcast(runs), "run_id", "left_semi").join(
-            F.broadcast(touched), F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi"
+        runs, _ = broadcast_if_bounded(self.store.write_run_table(runs, "readable_runs", run_id))
+        touched, _ = broadcast_if_bounded(self.store.write_run_table(touched, "touched", run_id))
+        rows = fact.join(runs, "run_id", "left_semi").join(
+            touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi"
         )
         monthly = mo.customer_monthly_sales(mo.customer_detail_mart(rows.select(*ENRICHED_COLUMNS)))
         write_partitioned(monthly, self.store.path("customer_monthly"), ["sales_date_month"])
