@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import join_splitting_hot_keys
 from tillflow.schema import (
     CUSTOMER_COLUMNS,
     ENRICHED_COLUMNS,
@@ -86,19 +87,27 @@ def enrich_sales(
     shops: DataFrame,
     sales_team: DataFrame,
     carry: tuple[str, ...] | None = None,
+    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Sales known to all three dimensions, with the enriched columns.
 
     Columns named in ``carry`` (by default ``file_id``/``file_location`` when
     present) ride along in front so that callers can trace rows to files.
+    ``hot_customers`` (a bounded table of customer ids, see
+    ``tillflow.operators.skew.hot_keys``) sends those customers' sales
+    through a broadcast join instead of the shuffle join.
     """
     carry = _carry(sales, carry)
-    joined = (
+    partial = (
         _sale_part(sales, carry)
         .join(store_dimension(shops), "store_id")
         .join(sales_person_dimension(sales_team), "sales_person_id")
-        .join(customer_dimension(shoppers), "customer_id")
     )
+    customers = customer_dimension(shoppers)
+    if hot_customers is None:
+        joined = partial.join(customers, "customer_id")
+    else:
+        joined = join_splitting_hot_keys(partial, customers, "customer_id", hot_customers)
     return joined.select(*carry, *ENRICHED_COLUMNS)
 
 

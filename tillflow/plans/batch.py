@@ -37,6 +37,8 @@ from tillflow.operators import enrich as eo
 from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
+from tillflow.operators.skew import hot_keys
+from tillflow.plans.enrichment import MAX_BROADCAST_CUSTOMERS, needs_hot_key_split
 from tillflow.plans.ingest import ingest
 from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
@@ -88,6 +90,7 @@ class SalesBatchJob:
     close_time: datetime | None = None
     incentive_rate: Decimal = Decimal("0.05")
     incentive_top_n: int | None = 1
+    max_broadcast_customers: int = MAX_BROADCAST_CUSTOMERS
     run_id: str = field(init=False)
 
     def __post_init__(self) -> None:
@@ -153,7 +156,7 @@ class SalesBatchJob:
         self.staged = self.store.write_run_table(ing.conformed(), "staging", self.run_id)
         enriched = eo.enrich_sales(
             self.staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team,
-            carry=("file_id", "file_location"),
+            carry=("file_id", "file_location"), hot_customers=self._hot_customers(),
         ).withColumn("sales_month", month_key(F.col("sales_date")))
         self.fact_schema = T.StructType(
             list(enriched.schema.fields) + [T.StructField("run_id", T.StringType(), True)]
@@ -164,6 +167,14 @@ class SalesBatchJob:
             self.products_read = self.dims.products.count()
         return self
 
+    def _hot_customers(self) -> DataFrame | None:
+        """Customers holding a large share of this run's sales, when the
+        customer table is too large to broadcast whole; None otherwise."""
+        if not needs_hot_key_split(self.dims.shoppers, self.max_broadcast_customers):
+            return None
+        hot = hot_keys(self.staged, "customer_id", self.staged.count())
+        return self.store.write_run_table(hot, "hot_customers", self.run_id)
+
     # 5 --------------------------------------------------------------------
     def publish(self) -> "SalesBatchJob":
         if self.nothing_to_do:

@@ -18,6 +18,7 @@ from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.operators import rows as ro
+from tillflow.plans.enrichment import hot_customers, needs_hot_key_split
 from tillflow.plans.ingest import Ingested, ingest
 from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS
@@ -38,7 +39,13 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[RetailTables, Ingested]:
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     t, ing = _ingest(spark, folder)
-    return eo.enrich_sales(ing.conformed(), t.shoppers, t.shops, t.sales_team)
+    sales, hot = ing.conformed(), None
+    if needs_hot_key_split(t.shoppers):
+        path = new_work_dir(spark, "typed-sales")
+        sales.write.parquet(path)
+        sales = spark.read.parquet(path)
+        hot = hot_customers(spark, sales)
+    return eo.enrich_sales(sales, t.shoppers, t.shops, t.sales_team, hot_customers=hot)
 
 
 def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.plans.batch import Dimensions
+from tillflow.plans.enrichment import hot_customers, needs_hot_key_split
 from tillflow.plans.ingest import ingest
 from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
@@ -133,8 +134,10 @@ class IncrementalSalesJob:
 
         ing = ingest(spark, area, accepted)
         staged = self.store.write_run_table(ing.conformed(), "staging", run_id)
+        hot = hot_customers(spark, staged) if needs_hot_key_split(self.dims.shoppers) else None
         enriched = eo.enrich_sales(
-            staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team, carry=("file_id", "file_location")
+            staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team,
+            carry=("file_id", "file_location"), hot_customers=hot,
         ).withColumn("sales_month", month_key(F.col("sales_date")))
         self.store.write_fact(enriched, run_id)
 
