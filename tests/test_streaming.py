@@ -64,3 +64,32 @@ def test_stop_mid_batch_then_restart(spark, scratch):
     assert sorted(tuple(r) for r in closed_fact(job.store).select(*ENRICHED_COLUMNS).collect()) == _expected(spark)
     monthly = {(r.customer_id, r.sales_date_month): r.total_sales for r in job.store.customer_monthly().collect()}
     assert len(monthly) == 4
+
+
+def test_stream_of_objects_in_storage(spark, scratch):
+    import os
+    import time
+
+    from tillflow.sources.landing import lines_of_files
+    from tillflow.streaming.incremental import arrivals_from_storage
+
+    root = os.path.join(scratch, "landing")
+    items = sorted(golden.OBJECTS.items(), key=lambda kv: kv[1][1])
+
+    def land(batch):
+        for location, (text, _) in batch:
+            path = os.path.join(root, location.split("incoming/", 1)[1].replace("base.csv", "base [1].csv"))
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                fh.write(text)
+            time.sleep(0.01)
+
+    land(items[:3])
+    store = SalesStore(spark, scratch + "/store")
+    job = IncrementalSalesJob(spark, lines_of_files, golden.dimensions(spark), store, scratch + "/cp")
+    job.run_available(arrivals_from_storage(spark, root, max_files_per_trigger=2))
+    land(items[3:])
+    job.run_available(arrivals_from_storage(spark, root, max_files_per_trigger=2))
+    got = sorted(tuple(r) for r in closed_fact(store).select(*ENRICHED_COLUMNS).collect())
+    assert got == _expected(spark)
+    assert store.quarantine().count() == 2

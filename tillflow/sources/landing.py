@@ -17,6 +17,7 @@ reading their content and read line by line with the text source.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,31 +61,11 @@ def from_tables(files: DataFrame, lines: DataFrame, min_partitions: int | None =
     )
 
 
-def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
-    """Objects under ``prefix`` at any depth, without reading their bytes twice.
-
-    The listing comes from the ``binaryFile`` source with ``content`` pruned;
-    Spark's listing leaves out zero-byte objects and names starting with '_'
-    or '.', which the manifest drops anyway.  Lines are read with the text
-    source; their order within an object is the split's start offset followed
-    by the row's position inside that split.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(prefix)
-        .select(
-            F.col("path").alias("file_id"),
-            F.col("path").alias("file_location"),
-            base_name(F.col("path")).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("_metadata.file_path").alias("meta_path"),
-        )
-    )
+def _text_lines(spark: SparkSession, paths: str | list[str], listing: DataFrame) -> DataFrame:
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(prefix)
+        .text(paths)
         .select(
             F.col("_metadata.file_path").alias("meta_path"),
             F.struct(
@@ -96,7 +77,52 @@ def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
     )
     # The listing's ``path`` is decoded while ``_metadata.file_path`` is
     # URL-encoded; lines are tied to files through the encoded spelling.
-    lines = lines.join(listing.select("meta_path", "file_id"), "meta_path").select(
-        "file_id", "line_no", "line"
+    return lines.join(listing.select("meta_path", "file_id"), "meta_path").select("file_id", "line_no", "line")
+
+
+def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select(
+            F.col("path").alias("file_id"),
+            F.col("path").alias("file_location"),
+            base_name(F.col("path")).alias("file_name"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("_metadata.file_path").alias("meta_path"),
+        )
     )
+
+
+def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
+    """Objects under ``prefix`` at any depth, listed without reading their bytes.
+
+    The listing comes from the ``binaryFile`` source with ``content`` pruned;
+    Spark's listing leaves out zero-byte objects and names starting with '_'
+    or '.', which the manifest drops anyway.  Lines are read with the text
+    source; their order within an object is the split's start offset followed
+    by the row's position inside that split.
+    """
+    listing = _listing(spark, prefix)
+    lines = _text_lines(spark, prefix, listing)
     return LandingArea(listing.select("file_id", "file_location", "file_name", "modified_at"), lines)
+
+
+def lines_of_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The lines of exactly the listed objects in ``files`` (``file_location``).
+
+    Used per micro-batch: the batch's object paths (bounded by the stream's
+    files per trigger) are read with the text source, so objects that landed
+    after a DataFrame was defined are read too.
+    """
+    paths = [r.file_location for r in files.select("file_location").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], "file_id string, line_no struct<block:bigint,pos:bigint>, line string")
+    escaped = [glob_escape(p) for p in paths]
+    return _text_lines(spark, escaped, _listing(spark, escaped))
+
+
+def glob_escape(path: str) -> str:
+    """Escape the characters Hadoop path globbing treats specially."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

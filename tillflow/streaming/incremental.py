@@ -18,6 +18,7 @@ to it.  Readers of the fact table use only closed runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -50,6 +51,17 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+
 def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the objects landing under ``prefix`` (content is not read).
 
@@ -58,6 +70,7 @@ def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigge
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", "36500d")
     )
@@ -91,8 +104,15 @@ def closed_fact(store: SalesStore) -> DataFrame:
 
 @dataclass
 class IncrementalSalesJob:
+    """Batch steps per micro-batch of landed files.
+
+    ``lines`` is either a line table covering every object (kept as a table
+    of lines) or a function giving the lines of a batch's files, such as
+    ``tillflow.sources.landing.lines_of_files`` for objects in storage.
+    """
+
     spark: SparkSession
-    lines: DataFrame
+    lines: DataFrame | Callable[[SparkSession, DataFrame], DataFrame]
     dims: Dimensions
     store: SalesStore
     checkpoint: str
@@ -111,8 +131,11 @@ class IncrementalSalesJob:
         )
         if files.isEmpty():
             return
-        keep, _ = broadcast_if_bounded(files.select("file_id"))
-        area = LandingArea(files, self.lines.join(keep, "file_id", "left_semi"))
+        if callable(self.lines):
+            area = LandingArea(files, self.lines(spark, files))
+        else:
+            keep, _ = broadcast_if_bounded(files.select("file_id"))
+            area = LandingArea(files, self.lines.join(keep, "file_id", "left_semi"))
         verdicts = fo.file_verdicts(fo.profile_files(area))
         if self.verdicts_only:
             self._emit_verdicts(verdicts, run_id)
