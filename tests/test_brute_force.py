@@ -22,8 +22,11 @@ def _objects(folder):
 
 
 def _accepted_rows(folder):
+    return accepted_rows(*_objects(folder))
+
+
+def accepted_rows(files, texts):
     """(location, header, data lines) for every accepted file, straight from the rules."""
-    files, texts = _objects(folder)
     out = []
     for f in files:
         lines = texts.get(f["file_id"], [])
@@ -46,9 +49,9 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_csv_scan_and_fold_map(spark, folder):
+def expected_scan_and_fold(accepted):
     want_scan, want_fold = Counter(), Counter()
-    for location, header, data in _accepted_rows(folder):
+    for location, header, data in accepted:
         for line in data:
             values = [v if v != "" else None for v in walk_split(line)]
             values += [None] * (len(header) - len(values))
@@ -61,6 +64,11 @@ def test_csv_scan_and_fold_map(spark, folder):
             if extras:
                 extra_map = tuple(sorted((n, v) for n, v in zip(header, values) if n in extras and v is not None))
             want_fold[(location, *(fields[c] for c in REQUIRED), extra_map)] += 1
+    return want_scan, want_fold
+
+
+def test_csv_scan_and_fold_map(spark, folder):
+    want_scan, want_fold = expected_scan_and_fold(_accepted_rows(folder))
     got_scan = Counter(
         (r.file_location, tuple(sorted(r.fields.items(), key=repr))) for r in retail.csv_scan(spark, folder).collect()
     )
