@@ -75,3 +75,14 @@ def test_guards(spark, scratch):
     nothing = {k: v for k, v in golden.OBJECTS.items() if k.endswith("empty.csv")}
     with pytest.raises(NothingListed):
         SalesBatchJob(spark, golden.landing(spark, nothing), dims, SalesStore(spark, scratch + "/b"), RUN1).run()
+
+
+def test_strict_run_fails_before_publishing(spark, scratch):
+    bad = dict(golden.OBJECTS)
+    bad[f"{golden.PREFIX}/2023/05/bad.csv"] = (golden.HEADER_ONLY_CSV + "1,121,tea,05/03/2023,1,NA,1,1\n", RUN1)
+    store = SalesStore(spark, scratch)
+    job = SalesBatchJob(spark, golden.landing(spark, bad), golden.dimensions(spark), store, RUN1, strict=True)
+    with pytest.raises(Exception, match="unparseable"):
+        job.run()
+    assert store.customer_monthly().count() == 0
+    assert store.closed_runs().count() == 0

@@ -4,15 +4,17 @@ Steps, in order (each is a method, so a caller can also run them one by one):
 
 1. ``plan``: profile the landing area, take the ledger's latest state,
    report stale files (opened by a run that never closed them; they are
-   retried), keep the pending files and fix the run's file list by writing
-   it.  Fails when nothing is listed, or when files are pending but none is
+   retried; written to ``stale/run_id=<r>``), keep the pending files and fix
+   the run's file list by writing it.  Fails when nothing is listed, or when files are pending but none is
    an accepted CSV; when every file is done the run does nothing.
 2. ``quarantine``: append the run's rejected files, with the reason.
 3. ``open_ledger``: append an open row per accepted file, before any sale
    row is read.
 4. ``load``: read, type and enrich the sales of the accepted files; the
    typed rows are written first (staging), the enriched rows go to the fact
-   table partitioned by month and run.
+   table partitioned by month and run.  With ``strict=True`` the first value
+   that does not parse fails the run before anything is published; its
+   files stay open in the ledger and the next run retries them.
 5. ``publish``: write both detail marts under one new version.
 6. ``rebuild_monthly``: rebuild the summary marts for the months this run
    touches, from the fact rows of closed runs plus this run.
@@ -91,6 +93,7 @@ class SalesBatchJob:
     incentive_rate: Decimal = Decimal("0.05")
     incentive_top_n: int | None = 1
     max_broadcast_customers: int = MAX_BROADCAST_CUSTOMERS
+    strict: bool = False
     run_id: str = field(init=False)
 
     def __post_init__(self) -> None:
@@ -117,7 +120,7 @@ class SalesBatchJob:
         self.verdicts = verdicts
         self.latest = lo.latest_state(self.store.ledger_rows())
         manifest = verdicts.select("file_location", "file_name", "length", "modified_at")
-        self.stale = lo.stale_files(manifest, self.latest)
+        self.stale = self.store.write_run_table(lo.stale_files(manifest, self.latest), "stale", self.run_id)
         pending = lo.pending_files(manifest, self.latest, self.store.quarantine())
         run_files = verdicts.join(pending.select("file_location"), "file_location", "left_semi")
         self.run_files = self.store.write_run_table(run_files, "files", self.run_id)
@@ -153,7 +156,7 @@ class SalesBatchJob:
         if self.nothing_to_do:
             return self
         ing = ingest(self.spark, self.area, self.accepted)
-        self.staged = self.store.write_run_table(ing.conformed(), "staging", self.run_id)
+        self.staged = self.store.write_run_table(ing.conformed(strict=self.strict), "staging", self.run_id)
         enriched = eo.enrich_sales(
             self.staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team,
             carry=("file_id", "file_location"), hot_customers=self._hot_customers(),

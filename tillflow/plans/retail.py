@@ -37,7 +37,8 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[RetailTables, Ingested]:
     return t, ingest(spark, t.landing)
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales of every accepted file joined to the three dimensions."""
     t, ing = _ingest(spark, folder)
     sales, hot = ing.conformed(), None
     if needs_hot_key_split(t.shoppers):
@@ -56,7 +57,7 @@ def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
     written table instead of parsing every landed line again.
     """
     path = new_work_dir(spark, "enriched")
-    _enriched(spark, folder).select(*ENRICHED_COLUMNS).write.parquet(path)
+    enriched_sales(spark, folder).select(*ENRICHED_COLUMNS).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -143,7 +144,7 @@ def join_sales_team(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _enriched(spark, folder).select(*ENRICHED_COLUMNS)
+    return enriched_sales(spark, folder).select(*ENRICHED_COLUMNS)
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,34 +156,34 @@ def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_detail_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.customer_detail_mart(_enriched(spark, folder))
+    return mo.customer_detail_mart(enriched_sales(spark, folder))
 
 
 def sales_team_detail_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.sales_team_detail_mart(_enriched(spark, folder))
+    return mo.sales_team_detail_mart(enriched_sales(spark, folder))
 
 
 def customer_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.customer_monthly_sales(mo.customer_detail_mart(_enriched(spark, folder)))
+    return mo.customer_monthly_sales(mo.customer_detail_mart(enriched_sales(spark, folder)))
 
 
 def customer_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.customer_daily_sales(mo.customer_detail_mart(_enriched(spark, folder)))
+    return mo.customer_daily_sales(mo.customer_detail_mart(enriched_sales(spark, folder)))
 
 
 def sales_team_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.sales_team_monthly_sales(mo.sales_team_detail_mart(_enriched(spark, folder)))
+    return mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched_sales(spark, folder)))
 
 
 def sales_team_incentive(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales-team totals; the top seller per store and month earns 5%."""
-    monthly = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(_enriched(spark, folder)))
+    monthly = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched_sales(spark, folder)))
     return mo.sales_team_incentive(monthly, INCENTIVE_RATE, INCENTIVE_TOP_N)
 
 
 def sales_team_incentive_flat(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales-team totals, every row earning 5%."""
-    monthly = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(_enriched(spark, folder)))
+    monthly = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched_sales(spark, folder)))
     return mo.sales_team_incentive(monthly, INCENTIVE_RATE, None)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import files as fo
 from tillflow.operators import marts as mo
 from tillflow.plans import retail
-from tillflow.plans.batch import Dimensions, SalesBatchJob
+from tillflow.plans.batch import Dimensions, SalesBatchJob, run_id_of
 from tillflow.plans.store import OPEN_PHASE, CLOSE_PHASE, SalesStore
 from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS, LEDGER_COLUMNS
@@ -59,9 +59,10 @@ def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     store = SalesStore(spark, new_work_dir(spark, "quarantine"))
+    run_id = run_id_of(RUN_TIME)
     rows = fo.quarantine_rows(fo.file_verdicts(fo.profile_files(t.landing)))
-    store.write_quarantine(rows, "validation")
-    return store.quarantine().where(F.col("run_id") == "validation").drop("run_id")
+    store.write_quarantine(rows, run_id)
+    return store.quarantine().where(F.col("run_id") == run_id).drop("run_id")
 
 
 def landing_validation_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +72,13 @@ def landing_validation_run(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     store = SalesStore(spark, new_work_dir(spark, "validation"))
-    verdicts = store.write_run_table(fo.file_verdicts(fo.profile_files(t.landing)), "verdicts", "validation")
+    run_id = run_id_of(RUN_TIME)
+    verdicts = store.write_run_table(fo.file_verdicts(fo.profile_files(t.landing)), "verdicts", run_id)
     if verdicts.isEmpty():
         raise RuntimeError("no file is listed under the landing prefix")
     if verdicts.where(F.col("verdict") == fo.ACCEPTED).isEmpty():
         raise RuntimeError("no CSV file under the landing prefix is accepted")
-    store.write_quarantine(fo.quarantine_rows(verdicts), "validation")
+    store.write_quarantine(fo.quarantine_rows(verdicts), run_id)
     return fo.landing_validation(verdicts)
 
 
@@ -109,7 +111,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both detail marts under one version named by the run time."""
-    enriched = retail._enriched(spark, folder)
+    enriched = retail.enriched_sales(spark, folder)
     root = new_work_dir(spark, "snapshots")
     marts = {
         "customer_detail_mart": mo.customer_detail_mart(enriched),
@@ -141,7 +143,7 @@ def sales_roster_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customer detail mart and store the monthly table (replaced on rerun)."""
-    enriched = retail._enriched(spark, folder).select(*ENRICHED_COLUMNS)
+    enriched = retail.enriched_sales(spark, folder).select(*ENRICHED_COLUMNS)
     root = new_work_dir(spark, "customer-mart")
     detail_path = f"{root}/customer_detail_mart"
     sink.write_table(mo.customer_detail_mart(enriched), detail_path)
@@ -152,7 +154,7 @@ def customer_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_team_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Detail mart by month and store, monthly table with incentives, roster CSV."""
-    enriched = retail._enriched(spark, folder).select(*ENRICHED_COLUMNS)
+    enriched = retail.enriched_sales(spark, folder).select(*ENRICHED_COLUMNS)
     root = new_work_dir(spark, "sales-team-mart")
     detail_path = f"{root}/sales_team_detail_mart"
     sink.write_partitioned(mo.sales_team_detail_mart(enriched), detail_path, ["sales_month", "store_id"])
