@@ -63,11 +63,13 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """A stream of the objects landing under ``prefix`` (content is not read).
 
     ``maxFileAge`` is raised so that a file landing with an old modification
-    time is still taken.
+    time is still taken.  Micro-batches are capped at ``max_files_per_trigger``
+    files, which bounds the path list ``lines_of_files`` reads per batch; a
+    backlog is worked through in several batches, none of it skipped.
     """
     reader = (
         spark.readStream.format("binaryFile")
