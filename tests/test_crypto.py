@@ -1,7 +1,6 @@
 import base64
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillflow.operators.protect import decrypt_columns, encrypt_columns
 
