@@ -200,10 +200,35 @@ def unparseable_values(folded: DataFrame) -> DataFrame:
     return stacked.select("file_location", "kv.column_name", "kv.bad_values").where("bad_values > 0")
 
 
-def repeated_sale_rows(lines: DataFrame) -> DataFrame:
-    """Data lines (CR removed) occurring at least twice in the same file."""
+def _hashed(lines: DataFrame) -> DataFrame:
+    return lines.select("file_id", "file_location", "line", F.xxhash64("line").alias("line_hash"))
+
+
+def repeated_line_hashes(lines: DataFrame) -> DataFrame:
+    """(file_id, line_hash) pairs seen more than once: only 64-bit hashes are
+    counted, combined map-side, so no line text crosses the network."""
+    return (
+        _hashed(lines)
+        .groupBy("file_id", "line_hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("file_id", "line_hash")
+    )
+
+
+def repeated_sale_rows(lines: DataFrame, repeated_hashes: DataFrame | None = None) -> DataFrame:
+    """Data lines (CR removed) occurring at least twice in the same file.
+
+    Only lines whose hash repeats in their file (``repeated_line_hashes``,
+    which the caller may have written and size-checked for a broadcast) are
+    grouped by their exact text.  A hash collision can only add a candidate,
+    which the exact count removes, so the result is exact.
+    """
+    if repeated_hashes is None:
+        repeated_hashes = repeated_line_hashes(lines)
+    candidates = _hashed(lines).join(repeated_hashes, ["file_id", "line_hash"], "left_semi")
     return (
-        lines.groupBy("file_location", "line")
+        candidates.groupBy("file_location", "line")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
     )

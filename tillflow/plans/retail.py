@@ -20,12 +20,15 @@ from tillflow.operators import marts as mo
 from tillflow.operators import rows as ro
 from tillflow.plans.enrichment import hot_customers, needs_hot_key_split
 from tillflow.plans.ingest import Ingested, ingest
+from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS
 from tillflow.sources.tables import RetailTables
 
 INCENTIVE_RATE = Decimal("0.05")
 INCENTIVE_TOP_N = 1
+# (file, hash) pairs are 16 bytes; this many stay far below executor memory.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def _tables(spark: SparkSession, folder: str) -> RetailTables:
@@ -122,7 +125,13 @@ def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ro.repeated_sale_rows(_ingest(spark, folder)[1].lines)
+    """Repeated data lines per file; the repeated line hashes are written
+    first and broadcast when their count is within the bound."""
+    lines = _ingest(spark, folder)[1].lines
+    path = new_work_dir(spark, "repeated-hashes")
+    ro.repeated_line_hashes(lines).write.parquet(path)
+    hashes, _ = broadcast_if_bounded(spark.read.parquet(path), MAX_BROADCAST_HASHES)
+    return ro.repeated_sale_rows(lines, hashes)
 
 
 # -- joins -------------------------------------------------------------------
