@@ -103,17 +103,26 @@ def sales_team_incentive(
     return monthly.withColumn("incentive", incentive)
 
 
-def customer_month_total(customer_detail: DataFrame) -> DataFrame:
+def customer_month_totals(customer_detail: DataFrame) -> DataFrame:
+    """One row per (customer, month): ``t_customer_id``, ``t_month``, ``month_total``."""
+    detail = customer_detail.withColumn("sales_date_month", month_key(F.col("sales_date")))
+    return detail.groupBy(
+        F.col("customer_id").alias("t_customer_id"), F.col("sales_date_month").alias("t_month")
+    ).agg(_total().alias("month_total"))
+
+
+def customer_month_total(customer_detail: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Every detail row with its customer's total for that month.
 
     Computed as an aggregate joined back on (customer, month) rather than a
-    window: the aggregate is combined map-side, and the join back lets AQE
-    split a hot customer's rows across tasks, which a window partition cannot.
+    window: the aggregate is combined map-side, and the join back is either
+    a broadcast of the totals (when the caller has size-checked them) or a
+    shuffle join that adaptive execution can split for a hot customer, which
+    a window partition cannot.
     """
     detail = customer_detail.withColumn("sales_date_month", month_key(F.col("sales_date")))
-    totals = detail.groupBy(
-        F.col("customer_id").alias("t_customer_id"), F.col("sales_date_month").alias("t_month")
-    ).agg(_total().alias("month_total"))
+    if totals is None:
+        totals = customer_month_totals(customer_detail)
     joined = detail.join(
         totals,
         (F.col("customer_id") == F.col("t_customer_id"))

@@ -29,6 +29,8 @@ INCENTIVE_RATE = Decimal("0.05")
 INCENTIVE_TOP_N = 1
 # (file, hash) pairs are 16 bytes; this many stay far below executor memory.
 MAX_BROADCAST_HASHES = 2_000_000
+# (customer, month, total) rows are a few dozen bytes.
+MAX_BROADCAST_TOTALS = 2_000_000
 
 
 def _tables(spark: SparkSession, folder: str) -> RetailTables:
@@ -197,7 +199,13 @@ def sales_team_incentive_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_month_total(spark: SparkSession, folder: str) -> DataFrame:
-    return mo.customer_month_total(mo.customer_detail_mart(_enriched_table(spark, folder)))
+    """Each sale with its customer's monthly total; the totals are written
+    and broadcast back when their count is within the bound."""
+    detail = mo.customer_detail_mart(_enriched_table(spark, folder))
+    path = new_work_dir(spark, "month-totals")
+    mo.customer_month_totals(detail).write.parquet(path)
+    totals, _ = broadcast_if_bounded(spark.read.parquet(path), MAX_BROADCAST_TOTALS)
+    return mo.customer_month_total(detail, totals)
 
 
 def customer_mart_date_month(spark: SparkSession, folder: str) -> DataFrame:
