@@ -29,6 +29,7 @@ def walk_split(line: str) -> list[str]:
     return out
 
 
+# Deliberately malformed and awkward lines, made up for the test.
 ODD_LINES = [
     "",
     ",",

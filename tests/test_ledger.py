@@ -2,6 +2,7 @@ from datetime import datetime, timezone
 
 from tillflow.operators import ledger as lo
 
+# Ledger rows and object locations below are made up for the test.
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 T1 = datetime(2024, 1, 2, tzinfo=timezone.utc)
 LOC = "s3a://landing.test/a.csv"

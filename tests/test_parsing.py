@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions.parsing import parse_iso_date, parse_money, parse_whole_number
 
+# Values made up for the test, including deliberately unparseable ones.
 CASES = [
     # text, whole number, money, date
     ("42", 42, Decimal("42.00"), None),

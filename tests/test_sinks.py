@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillflow.sinks import files as sink
 
 
+# All rows in these tests are made up for the test.
+
+
 def test_partitioned_rewrite_keeps_other_months(spark, scratch):
     path = f"{scratch}/mart"
     df = spark.createDataFrame(

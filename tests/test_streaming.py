@@ -10,6 +10,9 @@ from tillflow.schema import ENRICHED_COLUMNS
 from tillflow.streaming.incremental import IncrementalSalesJob, arrivals_from_table, closed_fact
 
 
+# Landed files come from the made-up golden landing area.
+
+
 class Stop(RuntimeError):
     pass
 
