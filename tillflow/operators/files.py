@@ -60,12 +60,20 @@ def profile_files(area: LandingArea) -> DataFrame:
         .otherwise(header.getField("text"))
         .alias("header_text"),
     )
-    return area.files.join(per_file, "file_id", "left").select(
+    files = area.files
+    if "length" in files.columns:
+        # The listed size is exact; lines read through a text reader may have
+        # lost a byte-order mark or a missing final newline.
+        files = files.withColumnRenamed("length", "listed_length")
+        length = F.coalesce(F.col("listed_length"), F.col("length"), F.lit(0).cast("bigint"))
+    else:
+        length = F.coalesce(F.col("length"), F.lit(0).cast("bigint"))
+    return files.join(per_file, "file_id", "left").select(
         "file_id",
         "file_location",
         "file_name",
         "modified_at",
-        F.coalesce(F.col("length"), F.lit(0).cast("bigint")).alias("length"),
+        length.cast("bigint").alias("length"),
         "header_line_no",
         "header_text",
     )

@@ -3,7 +3,9 @@
 All validation and parsing works on two DataFrames:
 
 * ``files``: one row per object, ``file_id, file_location, file_name,
-  modified_at`` (``file_id`` is any orderable, joinable key);
+  modified_at`` (``file_id`` is any orderable, joinable key), and ``length``
+  in bytes when the source lists it (storage does; otherwise it is derived
+  from the lines);
 * ``lines``: one row per physical line, ``file_id, line_no, line``, where
   ascending ``line_no`` gives the object's order and ``line`` excludes its
   ``\\n`` (a CRLF line keeps its ``\\r``).
@@ -90,6 +92,7 @@ def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             F.col("path").alias("file_location"),
             base_name(F.col("path")).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
+            F.col("length"),
             F.col("_metadata.file_path").alias("meta_path"),
         )
     )
@@ -106,7 +109,7 @@ def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
     """
     listing = _listing(spark, prefix)
     lines = _text_lines(spark, prefix, listing)
-    return LandingArea(listing.select("file_id", "file_location", "file_name", "modified_at"), lines)
+    return LandingArea(listing.select("file_id", "file_location", "file_name", "modified_at", "length"), lines)
 
 
 def lines_of_files(spark: SparkSession, files: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigge
         F.col("path").alias("file_location"),
         base_name(F.col("path")).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("length"),
     )
 
 
@@ -129,9 +130,9 @@ class IncrementalSalesJob:
         spark = self.spark
         run_id = run_id_of_batch(batch_id)
         run_time = self._run_time()
-        files = self.store.write_run_table(
-            arrivals.select("file_id", "file_location", "file_name", "modified_at"), "arrivals", run_id
-        )
+        keep_cols = ["file_id", "file_location", "file_name", "modified_at"]
+        keep_cols += ["length"] if "length" in arrivals.columns else []
+        files = self.store.write_run_table(arrivals.select(*keep_cols), "arrivals", run_id)
         if files.isEmpty():
             return
         if callable(self.lines):
