@@ -86,3 +86,22 @@ def test_strict_run_fails_before_publishing(spark, scratch):
         job.run()
     assert store.customer_monthly().count() == 0
     assert store.closed_runs().count() == 0
+
+
+def test_same_run_time_retry_cannot_expose_a_stopped_attempt(spark, scratch):
+    store = SalesStore(spark, scratch)
+    dims = golden.dimensions(spark)
+    files, lines = golden.landing_rows(golden.OBJECTS)
+    files_df = spark.createDataFrame(files, "file_id bigint, file_location string, file_name string, modified_at timestamp")
+    lines_df = spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string")
+    base_only = files_df.where(F.col("file_name") == "base.csv")
+    # Attempt 1 at RUN1 loads base.csv and stops before publishing.
+    first = SalesBatchJob(spark, from_tables(base_only, lines_df.join(base_only, "file_id", "left_semi")), dims, store, RUN1)
+    first.plan().quarantine().open_ledger().load()
+    # A later run takes base.csv and closes it.
+    SalesBatchJob(spark, from_tables(base_only, lines_df.join(base_only, "file_id", "left_semi")), dims, store, RUN2).run()
+    # A retry at RUN1 takes the remaining files, which share months with base.csv.
+    retry = SalesBatchJob(spark, from_tables(files_df, lines_df), dims, store, RUN1)
+    assert retry.run_id != first.run_id
+    retry.run()
+    assert _monthly(store) == EXPECTED_MONTHLY

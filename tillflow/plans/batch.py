@@ -20,12 +20,15 @@ Steps, in order (each is a method, so a caller can also run them one by one):
    touches, from the fact rows of closed runs plus this run.
 7. ``close_ledger``: append a closed row per file, last.
 
-A run's identity is its run time; every table it writes is keyed by the run
-id derived from it and overwritten on retry, so a rerun never double-counts.
+Every table a run writes is keyed by its run id: the run time plus a tag
+unique to this attempt.  Readers use only runs whose files the ledger
+records as closed, so the partial output of an attempt that stopped is
+never read, even when a later attempt reuses the same run time.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -97,7 +100,7 @@ class SalesBatchJob:
     run_id: str = field(init=False)
 
     def __post_init__(self) -> None:
-        self.run_id = run_id_of(self.run_time)
+        self.run_id = f"{run_id_of(self.run_time)}-{uuid.uuid4().hex[:8]}"
         self.verdicts: DataFrame | None = None
         self.latest: DataFrame | None = None
         self.stale: DataFrame | None = None
