@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetailTables:
-    """Lazy handles on the tables of one folder."""
+    """Lazy handles on the tables of one folder, each resolved once."""
 
     spark: SparkSession
     folder: str
+    _handles: dict[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        if name not in self._handles:
+            self._handles[name] = read_table(self.spark, self.folder, name)
+        return self._handles[name]
 
     @property
     def landing(self) -> LandingArea:
