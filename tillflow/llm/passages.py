@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.storage import written
@@ -68,6 +68,8 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return starts[opens], np.diff(np.append(opens, len(starts))), hashes[anchors[opens]]
 
 
+PLACES, PLACE_TYPES = ("doc_id", "start", "strings"), "doc_id long, start int, strings int"
+PACKED, PACKED_TYPES = ("part", "ids", "starts", "texts"), "part int, ids binary, starts binary, texts binary"
 RUNS = "anchor long, body long, doc_id long, start int, strings int"
 
 
@@ -162,8 +164,11 @@ def equal_suffixes(raw: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     return tied, group
 
 
-def _compare_strings(length: int):
-    """From a sorted bucket: strings that equal an earlier one; for anchors at its edges also the others, as bytes."""
+def _compare_strings(length: int, parts: int):
+    """From a sorted bucket: strings that equal an earlier one; for anchors at its edges also the others.
+
+    The others travel packed, one row for each of `parts` ranges of string hashes.
+    """
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,20 +187,40 @@ def _compare_strings(length: int):
             at_edge = (anchor == anchor[0]) | (anchor == anchor[-1])
             again = np.flatnonzero(repeats)
             opens = np.append(True, (np.diff(again) != 1) | (np.diff(run[again]) != 0))[: len(again)]
+            first = again[opens]
             counts = np.diff(np.append(np.flatnonzero(opens), len(again)))
+            yield _found(doc_id[run[first]], place[first], counts)
             alone = np.flatnonzero(~repeats & at_edge[run])
-            shown = np.append(again[opens], alone)
-            spans = raw[ranges(at[alone], np.full(len(alone), length))]
-            texts = [None] * len(counts) + [spans[i : i + length].tobytes() for i in range(0, len(spans), length)]
-            yield pa.record_batch(
-                [
-                    pa.array(doc_id[run[shown]]),
-                    pa.array(place[shown].astype(np.int32)),
-                    pa.array(np.append(counts, np.ones(len(alone))).astype(np.int32)),
-                    pa.array(texts, pa.binary()),
-                ],
-                names=["doc_id", "start", "strings", "text"],
-            )
+            part = run_hashes(raw, at[alone], np.full(len(alone), length)) % np.uint64(parts)
+            alone, part = alone[np.argsort(part, kind="stable")], np.sort(part)
+            edges = np.append(np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)]), len(part))
+            groups = [alone[i:j] for i, j in zip(edges[:-1], edges[1:], strict=True)]
+            texts = [raw[ranges(at[group], np.full(len(group), length))].tobytes() for group in groups]
+            ids, starts = ([values[group].tobytes() for group in groups] for values in (doc_id[run], place.astype(np.int64)))
+            packed = [pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(column, pa.binary()) for column in (ids, starts, texts))]
+            nothing = [pa.nulls(len(groups), kind) for kind in (pa.int64(), pa.int32(), pa.int32())]
+            yield pa.record_batch([*nothing, *packed], names=[*PLACES, *PACKED])
+
+    return of
+
+
+def _found(doc_id: np.ndarray, start: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
+    places = [pa.array(doc_id), pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32))]
+    return pa.record_batch([*places, pa.nulls(len(doc_id), pa.int32()), *[pa.nulls(len(doc_id), pa.binary())] * 3], names=[*PLACES, *PACKED])
+
+
+def _compare_across(length: int):
+    """From the packed strings of one part, those that equal an earlier one."""
+
+    def of(group: pa.Table) -> pa.Table:
+        doc_id, start = (np.frombuffer(b"".join(group[name].to_pylist()), np.int64) for name in ("ids", "starts"))
+        raw = np.frombuffer(b"".join(group["texts"].to_pylist()), np.uint8)
+        order = np.lexsort((start, doc_id))
+        doc_id, start = doc_id[order], start[order]
+        tied, same = equal_suffixes(raw, order * length, length)
+        moved = (np.diff(doc_id[tied]) != 0) | (np.diff(start[tied]) != 0)  # else a repeated row
+        repeats = tied[np.append(False, (np.diff(same) == 0) & moved)[: len(tied)]]
+        return pa.table({"doc_id": doc_id[repeats], "start": start[repeats].astype(np.int32), "strings": np.ones(len(repeats), np.int32)})
 
     return of
 
@@ -207,15 +232,11 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     compared = written(runs.mapInArrow(_compare_runs, f"{RUNS}, repeats boolean"), "repeated-runs")
     keys.remove("body")
     edges = _with_text(compared.where("not repeats"), docs, length).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    singles = written(
-        edges.mapInArrow(_compare_strings(length), "doc_id long, start int, strings int, text binary"), "repeated-strings"
-    )
-    # At most one string per bucket and text is left here.
-    order = Window.partitionBy("text").orderBy("doc_id", "start")
-    across = singles.where("text is not null").distinct().withColumn("nth", F.row_number().over(order)).where("nth > 1")
-    columns = ["doc_id", "start", "strings"]
-    found = compared.where("repeats").select(columns).union(singles.where("text is null").select(columns))
-    return found.union(across.select(columns))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strings = written(edges.mapInArrow(_compare_strings(length, parts), f"{PLACE_TYPES}, {PACKED_TYPES}"), "repeated-strings")
+    across = strings.where("part is not null").groupBy("part").applyInArrow(_compare_across(length), PLACE_TYPES)
+    found = compared.where("repeats").select(*PLACES).union(strings.where("part is null").select(*PLACES))
+    return found.union(across)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
