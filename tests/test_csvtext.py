@@ -76,3 +76,10 @@ def test_cr_and_bom(spark):
     rows = df.select(strip_carriage_return(F.col("line")).alias("c"), strip_byte_order_mark(F.col("line")).alias("b")).collect()
     assert [r.c for r in rows] == ["a,b", "﻿x\r", "mid\rdle"]
     assert rows[1].b == "x\r\r"
+
+
+def test_quoted_field_of_any_length(spark):
+    for size in (2_000, 1_000_000):
+        line = '1,"' + "x" * size + ',""",2'
+        row = spark.createDataFrame([(line,)], "line string").select(split_csv_values(F.col("line"))).first()[0]
+        assert row == ["1", "x" * size + ',"', "2"]

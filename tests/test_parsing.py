@@ -43,3 +43,8 @@ def test_parsers(spark):
 def test_quantity_out_of_int_range(spark):
     df = spark.createDataFrame([("3000000000",)], "s string")
     assert df.select(parse_whole_number(F.col("s"), T.IntegerType())).first()[0] is None
+
+
+def test_trailing_line_ends_are_not_part_of_a_value(spark):
+    row = spark.range(1).select(parse_whole_number(F.lit("42\r")), parse_money(F.lit("1.5\n")), parse_iso_date(F.lit("2024-01-01\r"))).first()
+    assert tuple(row) == (None, None, None)

@@ -1,8 +1,11 @@
 """The incremental job equals the batch result, also after a stop in mid-batch."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import golden
+from pyspark.sql import functions as F
+
 from tillflow.operators import enrich as eo
 from tillflow.plans.ingest import ingest
 from tillflow.plans.store import SalesStore
@@ -96,3 +99,19 @@ def test_stream_of_objects_in_storage(spark, scratch):
     got = sorted(tuple(r) for r in closed_fact(store).select(*ENRICHED_COLUMNS).collect())
     assert got == _expected(spark)
     assert store.quarantine().count() == 2
+
+
+def test_two_streams_share_a_store_and_a_moved_customer_keeps_one_row(spark, scratch):
+    first, second = _job(spark, scratch), _job(spark, scratch)
+    for job, wave in ((first, 0), (second, 1)):
+        _arrivals(spark, f"{scratch}/arrivals-{wave}", wave)
+        job.checkpoint += str(wave)
+    first.run_available(arrivals_from_table(spark, f"{scratch}/arrivals-0"))
+    moved = second.dims.shoppers.withColumn("address", F.lit("a new address"))
+    second.dims = replace(second.dims, shoppers=moved)
+    second.run_available(arrivals_from_table(spark, f"{scratch}/arrivals-1"))
+    sold = closed_fact(second.store)
+    assert sold.count() == len(_expected(spark))
+    months = second.store.customer_monthly().collect()
+    assert len({(r.customer_id, r.sales_date_month) for r in months}) == len(months)
+    assert sum(r.total_sales or 0 for r in months) == sold.agg(F.sum("total_cost")).first()[0]

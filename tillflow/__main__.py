@@ -2,7 +2,7 @@
 
     python -m tillflow batch --tables DIR --store DIR [--run-time ISO] [--seed-ledger]
     python -m tillflow stream --landing URI --tables DIR --store DIR --checkpoint DIR [--monthly]
-    python -m tillflow report NAME --tables DIR [--out PATH]
+    python -m tillflow report NAME --tables DIR --out PATH
 
 ``batch`` runs the whole landed-files-to-marts job into the store folder and
 prints the per-file report.  ``stream`` takes every object newly landed under
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="run one report over a folder of tables")
     report.add_argument("name")
     report.add_argument("--tables", required=True)
-    report.add_argument("--out", default=None)
+    report.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -68,7 +68,10 @@ def main(argv: list[str] | None = None) -> None:
         store = SalesStore(spark, args.store)
         if args.seed_ledger and store.ledger().isEmpty():
             store.seed_ledger(tables.file_ledger)
-        SalesBatchJob(spark, tables.landing, dimensions(tables), store, run_time).run().show(1000, truncate=False)
+        job = SalesBatchJob(spark, tables.landing, dimensions(tables), store, run_time)
+        report = store.write_run_table(job.run(), "reports", job.run_id)
+        report.groupBy("verdict").count().show(truncate=False)
+        print(f"one row per file: {store.run_table_path('reports', job.run_id)}")
     elif args.command == "stream":
         from tillflow.plans.retail_runs import dimensions
         from tillflow.plans.store import SalesStore
@@ -87,10 +90,7 @@ def main(argv: list[str] | None = None) -> None:
 
         fn = getattr(retail, args.name, None) or getattr(retail_runs, args.name)
         df = fn(spark, args.tables)
-        if args.out:
-            df.write.mode("overwrite").parquet(args.out)
-        else:
-            df.show(100, truncate=False)
+        df.write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # every field, the last included, ends in one.  The third alternative lets an
 # unterminated quote run to the end of the line.
 _FIELD = r'((?:[^,"]++|"[^"]*+"|"[^"]*(?=,$))*+),'
-_FULLY_QUOTED = r'^"(?:[^"]|"")*"$'
+_FULLY_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 BYTE_ORDER_MARK = "\ufeff"
 

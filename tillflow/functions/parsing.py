@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from tillflow.schema import MONEY
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-MONEY_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+MONEY_AMOUNT = r"\A[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_whole_number(text: Column, data_type: T.DataType = T.LongType()) -> Column:

@@ -50,6 +50,26 @@ def customer_monthly_sales(customer_detail: DataFrame, with_count: bool = False)
     return grouped.select(*cols, *(["sales_count"] if with_count else []))
 
 
+def customer_names(shoppers: DataFrame) -> DataFrame:
+    name = full_name(F.col("first_name"), F.col("last_name"))
+    return shoppers.select("customer_id", name.alias("full_name"), "address", "phone_number")
+
+
+def salesperson_names(sales_team: DataFrame) -> DataFrame:
+    name = full_name(F.col("first_name"), F.col("last_name"))
+    return sales_team.select(F.col("id").alias("sales_person_id"), name.alias("full_name"))
+
+
+def with_current_names(monthly: DataFrame, keys: list[str], people: DataFrame) -> DataFrame:
+    """One row per ``keys``, with the names and addresses that ``people`` holds now.
+
+    Stored sales carry a person's details as of their run, so a month summed over several runs
+    has a row for each state of them.  ``people`` has the first of ``keys`` once per person.
+    """
+    summed = monthly.groupBy(*keys).agg(_total("total_sales").alias("total_sales"))
+    return summed.join(people, keys[0], "left").select(*monthly.columns)
+
+
 def customer_daily_sales(customer_detail: DataFrame, with_count: bool = False) -> DataFrame:
     grouped = customer_detail.groupBy("customer_id", "sales_date").agg(
         _total().alias("total_sales"), F.count(F.lit(1)).alias("sales_count")

@@ -207,8 +207,10 @@ class SalesBatchJob:
         fact = fact.join(touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi")
         enriched = fact.select(*ENRICHED_COLUMNS)
         cust = mo.customer_monthly_sales(mo.customer_detail_mart(enriched))
+        cust = mo.with_current_names(cust, ["customer_id", "sales_date_month"], mo.customer_names(self.dims.shoppers))
+        team = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched))
         team = mo.sales_team_incentive(
-            mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched)),
+            mo.with_current_names(team, ["sales_person_id", "store_id", "sales_month"], mo.salesperson_names(self.dims.sales_team)),
             self.incentive_rate,
             self.incentive_top_n,
         )

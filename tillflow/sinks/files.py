@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", header: bool | None = None) -> None:
-    writer = df.write.format(fmt).mode(mode)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", header: bool | None = None, **options: bool) -> None:
+    writer = df.write.format(fmt).mode(mode).options(**options)
     if header is not None:
         writer = writer.option("header", str(header).lower())
     writer.save(path)
@@ -95,6 +95,10 @@ ROSTER_SCHEMA = T.StructType(
 )
 
 
+#: Without these, the CSV writer trims names.
+NAMES_AS_THEY_ARE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def roster(sales_team_detail: DataFrame) -> DataFrame:
     """Distinct salesperson and store pairs with the salesperson's name."""
     return sales_team_detail.select(
@@ -112,5 +116,5 @@ def export_roster(spark: SparkSession, mart_path: str, csv_path: str) -> DataFra
     Returns the roster as read back from the CSV files.
     """
     detail = spark.read.parquet(mart_path)
-    write_table(roster(detail), csv_path, fmt="csv", mode="overwrite", header=True)
-    return spark.read.schema(ROSTER_SCHEMA).option("header", "true").csv(csv_path)
+    write_table(roster(detail), csv_path, fmt="csv", mode="overwrite", header=True, **NAMES_AS_THEY_ARE)
+    return spark.read.schema(ROSTER_SCHEMA).options(header=True, multiLine=True).csv(csv_path)

@@ -18,6 +18,7 @@ to it.  Readers of the fact table use only closed runs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -96,8 +97,10 @@ def arrivals_from_table(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def run_id_of_batch(batch_id: int) -> str:
-    return f"b{batch_id:010d}"
+def run_id_of_batch(batch_id: int, checkpoint: str) -> str:
+    """The same for a replayed batch, and different for batches of streams with other checkpoints."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    return f"b{batch_id:010d}-{stream}"
 
 
 def closed_fact(store: SalesStore) -> DataFrame:
@@ -122,13 +125,14 @@ class IncrementalSalesJob:
     checkpoint: str
     monthly: bool = False
     verdicts_only: bool = False
+    fact_schema: T.StructType | None = None
 
     def _run_time(self) -> datetime:
         return datetime.now(timezone.utc).replace(microsecond=0)
 
     def process_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        run_id = run_id_of_batch(batch_id)
+        run_id = run_id_of_batch(batch_id, self.checkpoint)
         run_time = self._run_time()
         keep_cols = ["file_id", "file_location", "file_name", "modified_at"]
         keep_cols += ["length"] if "length" in arrivals.columns else []
@@ -169,6 +173,7 @@ class IncrementalSalesJob:
         self.store.write_fact(enriched, run_id)
 
         if self.monthly:
+            self.fact_schema = enriched.withColumn("run_id", F.lit(run_id)).schema
             self._rebuild_customer_months(run_id)
 
         opened_back = self.store.ledger().where((F.col("run_id") == run_id) & (F.col("phase") == OPEN_PHASE))
@@ -200,7 +205,7 @@ class IncrementalSalesJob:
 
     def _rebuild_customer_months(self, run_id: str) -> None:
         """Rewrite the monthly customer mart for the months this batch touches."""
-        fact = self.spark.read.parquet(self.store.path("fact"))
+        fact = self.store.fact(self.fact_schema)
         mine = fact.where(F.col("run_id") == run_id)
         touched = lo.touched_months(mine).withColumnRenamed("sales_month", "touched_month")
         runs = self.store.closed_runs().unionByName(
@@ -212,6 +217,7 @@ class IncrementalSalesJob:
             touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi"
         )
         monthly = mo.customer_monthly_sales(mo.customer_detail_mart(rows.select(*ENRICHED_COLUMNS)))
+        monthly = mo.with_current_names(monthly, ["customer_id", "sales_date_month"], mo.customer_names(self.dims.shoppers))
         write_partitioned(monthly, self.store.path("customer_monthly"), ["sales_date_month"])
 
     def start(self, arrivals: DataFrame) -> StreamingQuery:
