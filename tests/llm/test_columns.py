@@ -100,3 +100,17 @@ def test_conversations_from_quotes(spark):
         ("h", "h", None, 8, ""),
     ]
     assert link_quotes(frame.limit(0)).collect() == []
+
+
+def test_long_chains_and_ids_used_twice(spark):
+    # Invented messages: each quotes the one before it, and the ids run against the time of sending.
+    chain = [(f"m{99 - i:02}", i, f"> this is message {i - 1}\nthis is message {i}") for i in range(40)]
+    twice = [("x", 1, "the first of two"), ("y", 2, "> the first of two\nan answer to it"), ("x", 3, "> an answer to it\nthe last word here")]
+    undated = [("u", None, "an undated line of text"), ("v", 1, "an undated line of text"), ("w", 2, "> an undated line of text")]
+    rows = link_quotes(spark.createDataFrame(chain + twice + undated, "message_id string, sent int, text string")).collect()
+    assert [(r.message_id, r.parent_id) for r in rows if r.conversation_id == "m99"] == [
+        (f"m{99 - i:02}", f"m{100 - i}" if i else None) for i in range(40)
+    ]
+    assert [(r.conversation_id, r.message_id, r.parent_id) for r in rows[40:]] == [
+        ("u", "u", None), ("v", "v", None), ("v", "w", "v"), ("x", "x", None), ("x", "y", "x"), ("x", "x", "y"),
+    ]
