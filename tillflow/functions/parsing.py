@@ -38,9 +38,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def strict_value(parsed: Column, raw: Column, column_name: str) -> Column:
-    """The parsed value, or a job failure when a non-NULL text did not parse."""
-    return F.when(
-        raw.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {column_name}: "), raw)),
-    ).otherwise(parsed)
+def all_parse(parsed: dict[str, Column]) -> Column:
+    """True, or a job failure that names the first text column whose value did not parse."""
+    errors = [
+        F.when(F.col(name).isNotNull() & value.isNull(), F.concat(F.lit(f"unparseable {name}: "), F.col(name)))
+        for name, value in parsed.items()
+    ]
+    error = F.coalesce(*errors)
+    return F.when(error.isNull(), F.lit(True)).otherwise(F.raise_error(error).cast("boolean"))

@@ -193,3 +193,42 @@ def mart_reconciliation(enriched: DataFrame) -> DataFrame:
     for df in lines[1:]:
         out = out.unionByName(df)
     return out
+
+
+def product_monthly_sales(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Quantity and spend per product and month.
+
+    Names match the catalogue's without regard to case and outer spaces; of catalogue rows that
+    share a name, the smallest id counts. Sales of unlisted products keep their own cleaned name
+    with a NULL product_id. Sales are summed before the join, so it only meets summary rows.
+    """
+    sold = enriched.groupBy(
+        F.lower(F.trim("product_name")).alias("sold_name"), month_key(F.col("sales_date")).alias("sales_month")
+    ).agg(F.sum("quantity").cast("bigint").alias("quantity"), _total().alias("total_sales"))
+    listed = products.groupBy(F.lower(F.trim("name")).alias("sold_name")).agg(F.min(F.struct("id", "name")).alias("product"))
+    return sold.join(listed, "sold_name", "left").select(
+        F.col("product.id").cast("bigint").alias("product_id"),
+        F.coalesce("product.name", "sold_name").alias("product_name"),
+        "sales_month",
+        "quantity",
+        "total_sales",
+    )
+
+
+def late_sales(conformed: DataFrame, files: DataFrame, days: int = 30) -> DataFrame:
+    """Per file and month, the sales dated more than ``days`` days before the file landed (UTC).
+
+    Sales without a date are never late. Each file's sales are summed by day before they meet the
+    file's landing time, so a huge file is no hot key.
+    """
+    by_day = conformed.groupBy("file_id", "file_location", "sales_date").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total_cost").alias("cost")
+    )
+    landed = F.to_date(F.to_utc_timestamp("modified_at", F.current_timezone()))
+    return (
+        by_day.join(files.select("file_id", landed.alias("landed_on")), "file_id")
+        .where(F.date_diff("landed_on", "sales_date") > days)
+        .groupBy("file_id", "file_location", "landed_on", month_key(F.col("sales_date")).alias("sales_month"))
+        .agg(F.sum("sales").alias("late_sales"), _total("cost").alias("total_cost"))
+        .drop("file_id")
+    )

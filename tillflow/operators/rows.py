@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.csvtext import split_csv_values, strip_carriage_return
 from tillflow.functions.parsing import (
+    all_parse,
     parse_iso_date,
     parse_money,
     parse_whole_number,
-    strict_value,
 )
 from tillflow.operators.files import ACCEPTED
 from tillflow.schema import MANDATORY_COLUMNS, SALES_SCHEMA, SALES_TYPES
@@ -151,17 +151,15 @@ def conform_schema(folded: DataFrame, strict: bool = False) -> DataFrame:
     """Type the folded text into the canonical sales columns.
 
     Unparseable values become NULL; with ``strict=True`` the first one fails
-    the job instead (``raise_error``), so nothing is returned or written.
+    the job instead, so nothing is returned or written.  The check is a
+    filter, which also runs when a caller reads no typed column.
     ``total_cost`` is taken as given.  ``file_location`` (and the internal
     ``file_id``/``line_no``) stay in front.
     """
     parsers = _parsers()
-    cols = []
-    for name in MANDATORY_COLUMNS:
-        parsed = parsers[name](F.col(name))
-        if strict and name != "product_name":
-            parsed = strict_value(parsed, F.col(name), name)
-        cols.append(parsed.cast(SALES_TYPES[name]).alias(name))
+    if strict:
+        folded = folded.where(all_parse({c: parsers[c](F.col(c)) for c in MANDATORY_COLUMNS}))
+    cols = [parsers[c](F.col(c)).cast(SALES_TYPES[c]).alias(c) for c in MANDATORY_COLUMNS]
     cols.append(F.col("additional_columns"))
     keep = [c for c in ("file_id", "file_location", "line_no") if c in folded.columns]
     return folded.select(*keep, *cols)

@@ -45,10 +45,9 @@ from tillflow.operators import marts as mo
 from tillflow.operators.skew import hot_keys
 from tillflow.plans.enrichment import MAX_BROADCAST_CUSTOMERS, needs_hot_key_split
 from tillflow.plans.ingest import ingest
-from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
 from tillflow.schema import ENRICHED_COLUMNS, TOTAL
-from tillflow.sinks.files import publish_snapshot, version_of, write_partitioned
+from tillflow.sinks.files import publish_snapshot, version_of
 from tillflow.sources.landing import LandingArea
 
 DONE = "done"
@@ -160,9 +159,11 @@ class SalesBatchJob:
             return self
         ing = ingest(self.spark, self.area, self.accepted)
         self.staged = self.store.write_run_table(ing.conformed(strict=self.strict), "staging", self.run_id)
+        hot = self._hot_customers()
+        shoppers = F.broadcast(self.dims.shoppers) if hot is None else self.dims.shoppers
         enriched = eo.enrich_sales(
-            self.staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team,
-            carry=("file_id", "file_location"), hot_customers=self._hot_customers(),
+            self.staged, shoppers, self.dims.shops, self.dims.sales_team,
+            carry=("file_id", "file_location"), hot_customers=hot,
         ).withColumn("sales_month", month_key(F.col("sales_date")))
         self.fact_schema = T.StructType(
             list(enriched.schema.fields) + [T.StructField("run_id", T.StringType(), True)]
@@ -190,22 +191,14 @@ class SalesBatchJob:
             "customer_detail_mart": mo.customer_detail_mart(enriched),
             "sales_team_detail_mart": mo.sales_team_detail_mart(enriched),
         }
-        self.version = publish_snapshot(marts, self.store.path("marts"), self.run_time)
+        self.version = publish_snapshot(marts, self.store.path("marts"), self.run_time, self.run_id)
         return self
 
     # 6 --------------------------------------------------------------------
     def rebuild_monthly(self) -> "SalesBatchJob":
         if self.nothing_to_do:
             return self
-        touched = lo.touched_months(self.run_fact).withColumnRenamed("sales_month", "touched_month")
-        runs = self.store.closed_runs().unionByName(
-            self.spark.createDataFrame([(self.run_id,)], "run_id string")
-        ).distinct()
-        runs, _ = broadcast_if_bounded(self.store.write_run_table(runs, "readable_runs", self.run_id))
-        touched, _ = broadcast_if_bounded(self.store.write_run_table(touched, "touched", self.run_id))
-        fact = self.store.fact(self.fact_schema).join(runs, "run_id", "left_semi")
-        fact = fact.join(touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi")
-        enriched = fact.select(*ENRICHED_COLUMNS)
+        enriched = self.store.months_to_rebuild(self.fact_schema, self.run_id).select(*ENRICHED_COLUMNS)
         cust = mo.customer_monthly_sales(mo.customer_detail_mart(enriched))
         cust = mo.with_current_names(cust, ["customer_id", "sales_date_month"], mo.customer_names(self.dims.shoppers))
         team = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched))
@@ -214,8 +207,8 @@ class SalesBatchJob:
             self.incentive_rate,
             self.incentive_top_n,
         )
-        write_partitioned(cust, self.store.path("customer_monthly"), ["sales_date_month"])
-        write_partitioned(team, self.store.path("sales_team_monthly"), ["sales_month"])
+        self.store.write_monthly(cust, "customer_monthly", "sales_date_month", self.run_id)
+        self.store.write_monthly(team, "sales_team_monthly", "sales_month", self.run_id)
         return self
 
     # 7 --------------------------------------------------------------------

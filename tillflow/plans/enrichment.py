@@ -1,7 +1,7 @@
 """Choosing how sales meet the customer table.
 
-Below ``MAX_BROADCAST_CUSTOMERS`` rows the customer table is left to
-Catalyst, which broadcasts it from its file size.  Above it, the customers
+Up to ``MAX_BROADCAST_CUSTOMERS`` rows (about 100 MB) the customer table is
+broadcast whole, so no customer's sales gather in one task.  Above it, the customers
 that hold a large share of the sales are found first (an exact, map-side
 combined count) and joined through a broadcast of their rows, so a walk-in
 account holding a third of all sales never lands in one task.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators.skew import hot_keys
 from tillflow.plans.workspace import new_work_dir
 
-MAX_BROADCAST_CUSTOMERS = 2_000_000
+MAX_BROADCAST_CUSTOMERS = 500_000
 
 
 def needs_hot_key_split(shoppers: DataFrame, max_customers: int = MAX_BROADCAST_CUSTOMERS) -> bool:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import enrich as eo
 from tillflow.operators import files as fo
@@ -51,7 +52,8 @@ def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
         sales.write.parquet(path)
         sales = spark.read.parquet(path)
         hot = hot_customers(spark, sales)
-    return eo.enrich_sales(sales, t.shoppers, t.shops, t.sales_team, hot_customers=hot)
+    shoppers = F.broadcast(t.shoppers) if hot is None else t.shoppers
+    return eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, hot_customers=hot)
 
 
 def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +68,17 @@ def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What does each product of the catalogue sell per month, and what sells that it does not list?"""
+    return mo.product_monthly_sales(enriched_sales(spark, folder), _tables(spark, folder).products)
+
+
+def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files brought sales of months that were long over when they landed?"""
+    t, ing = _ingest(spark, folder)
+    return mo.late_sales(ing.conformed(), t.landing.files)
+
+
 # -- files -------------------------------------------------------------------
 
 

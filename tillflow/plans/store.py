@@ -9,9 +9,9 @@
 * ``fact``: enriched sales with their file, partitioned by ``sales_month``
   and ``run_id``; monthly rebuilds read only the touched months of closed
   runs (partition pruning), and a retried run replaces its own partitions.
-* ``marts/<name>/version=<v>``: detail marts published per run.
+* ``marts/<name>/version=<v>/run_id=<r>``: detail marts published per run.
 * ``customer_monthly`` / ``sales_team_monthly``: summary marts partitioned
-  by month, rewritten one month at a time.
+  by month and run; a month is read as the last closed run left it.
 * ``runs/run_id=<r>``: the verdicts of the files a run took.
 """
 
@@ -109,6 +109,13 @@ class SalesStore:
             .distinct()
         )
 
+    def snapshot(self, mart: str, version: int | None = None) -> DataFrame:
+        """A published detail mart from closed runs: one version, or else the latest."""
+        closed = self.spark.read.parquet(self.path(f"marts/{mart}")).join(self.closed_runs(), "run_id", "left_semi")
+        if version is None:
+            version = closed.agg(F.max("version")).first()[0]
+        return closed.where(F.col("version") == F.lit(version)).drop("run_id")
+
     # quarantine -----------------------------------------------------------
     def quarantine(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
@@ -138,11 +145,42 @@ class SalesStore:
     def fact(self, schema: T.StructType) -> DataFrame:
         return _read_or_empty(self.spark, self.path("fact"), schema)
 
+    def months_to_rebuild(self, schema: T.StructType, run_id: str) -> DataFrame:
+        """All readable sales of the months that ``run_id`` touches: those of closed runs and its own.
+
+        The months, a short list, are given as literals, so other months' folders are not read.
+        """
+        fact = self.fact(schema)
+        touched = fact.where(F.col("run_id") == run_id).select("sales_month").distinct()
+        months = [row.sales_month for row in touched.collect()]
+        wanted = F.col("sales_month").isin([month for month in months if month is not None])
+        if None in months:
+            wanted = wanted | F.col("sales_month").isNull()
+        mine = self.spark.range(1).select(F.lit(run_id).alias("run_id"))
+        return fact.where(wanted).join(self.closed_runs().union(mine), "run_id", "left_semi")
+
     # summary marts ----------------------------------------------------------
+    def write_monthly(self, df: DataFrame, mart: str, month: str, run_id: str) -> None:
+        write_partitioned(df.withColumn("run_id", F.lit(run_id)), self.path(mart), [month, "run_id"])
+
+    def _monthly(self, mart: str, schema: T.StructType, month: str) -> DataFrame:
+        """Each month as the last closed run that rebuilt it left it (ledger ids grow with every close)."""
+        df = _read_or_empty(self.spark, self.path(mart), T.StructType([*schema.fields, _PARTITION[0]]))
+        closed = self.ledger().where((F.col("phase") == CLOSE_PHASE) & (F.col("status") == CLOSED))
+        closed = closed.groupBy("run_id").agg(F.max("id").alias("closed_id"))
+        last = (
+            df.select("run_id", F.col(month).alias("month"))
+            .distinct()
+            .join(closed, "run_id")
+            .groupBy("month")
+            .agg(F.max_by("run_id", "closed_id").alias("last_run"))
+        )
+        return df.join(last, (F.col("run_id") == F.col("last_run")) & F.col(month).eqNullSafe(F.col("month")), "left_semi")
+
     def customer_monthly(self) -> DataFrame:
-        df = _read_or_empty(self.spark, self.path("customer_monthly"), CUSTOMER_MONTHLY_SCHEMA)
+        df = self._monthly("customer_monthly", CUSTOMER_MONTHLY_SCHEMA, "sales_date_month")
         return df.select("customer_id", "full_name", "address", "phone_number", "sales_date_month", "total_sales")
 
     def sales_team_monthly(self) -> DataFrame:
-        df = _read_or_empty(self.spark, self.path("sales_team_monthly"), SALES_TEAM_MONTHLY_SCHEMA)
+        df = self._monthly("sales_team_monthly", SALES_TEAM_MONTHLY_SCHEMA, "sales_month")
         return df.select("store_id", "sales_person_id", "full_name", "sales_month", "total_sales", "incentive")

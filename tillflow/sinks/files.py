@@ -55,15 +55,19 @@ def version_path(root: str, mart: str, version: int) -> str:
     return f"{root.rstrip('/')}/{mart}/version={version}"
 
 
-def publish_snapshot(marts: Mapping[str, DataFrame], root: str, run_time: datetime) -> int:
-    """Write every mart under ``<root>/<mart>/version=<v>``, one ``v`` per run.
+def publish_snapshot(marts: Mapping[str, DataFrame], root: str, run_time: datetime, run_id: str | None = None) -> int:
+    """Write every mart under ``<root>/<mart>/version=<v>``, one ``v`` per run time.
+
+    With ``run_id``, each attempt writes to a ``run_id=<r>`` folder of its own
+    inside the version, so a stopped attempt does not block the next one.
 
     An existing version is never overwritten: publishing it again fails.
     Older versions stay.
     """
     version = version_of(run_time)
     for name, df in marts.items():
-        df.write.mode("errorifexists").parquet(version_path(root, name, version))
+        path = version_path(root, name, version)
+        df.write.mode("errorifexists").parquet(f"{path}/run_id={run_id}" if run_id else path)
     return version
 
 

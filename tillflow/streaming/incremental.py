@@ -166,8 +166,9 @@ class IncrementalSalesJob:
         ing = ingest(spark, area, accepted)
         staged = self.store.write_run_table(ing.conformed(), "staging", run_id)
         hot = hot_customers(spark, staged) if needs_hot_key_split(self.dims.shoppers) else None
+        shoppers = F.broadcast(self.dims.shoppers) if hot is None else self.dims.shoppers
         enriched = eo.enrich_sales(
-            staged, self.dims.shoppers, self.dims.shops, self.dims.sales_team,
+            staged, shoppers, self.dims.shops, self.dims.sales_team,
             carry=("file_id", "file_location"), hot_customers=hot,
         ).withColumn("sales_month", month_key(F.col("sales_date")))
         self.store.write_fact(enriched, run_id)
@@ -205,20 +206,10 @@ class IncrementalSalesJob:
 
     def _rebuild_customer_months(self, run_id: str) -> None:
         """Rewrite the monthly customer mart for the months this batch touches."""
-        fact = self.store.fact(self.fact_schema)
-        mine = fact.where(F.col("run_id") == run_id)
-        touched = lo.touched_months(mine).withColumnRenamed("sales_month", "touched_month")
-        runs = self.store.closed_runs().unionByName(
-            self.spark.createDataFrame([(run_id,)], "run_id string")
-        ).distinct()
-        runs, _ = broadcast_if_bounded(self.store.write_run_table(runs, "readable_runs", run_id))
-        touched, _ = broadcast_if_bounded(self.store.write_run_table(touched, "touched", run_id))
-        rows = fact.join(runs, "run_id", "left_semi").join(
-            touched, F.col("sales_month").eqNullSafe(F.col("touched_month")), "left_semi"
-        )
+        rows = self.store.months_to_rebuild(self.fact_schema, run_id)
         monthly = mo.customer_monthly_sales(mo.customer_detail_mart(rows.select(*ENRICHED_COLUMNS)))
         monthly = mo.with_current_names(monthly, ["customer_id", "sales_date_month"], mo.customer_names(self.dims.shoppers))
-        write_partitioned(monthly, self.store.path("customer_monthly"), ["sales_date_month"])
+        self.store.write_monthly(monthly, "customer_monthly", "sales_date_month", run_id)
 
     def start(self, arrivals: DataFrame) -> StreamingQuery:
         """Take every file available now, batch by batch, then stop."""
