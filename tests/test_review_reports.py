@@ -3,7 +3,10 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillflow.operators import marts as mo
+from tillflow.plans import retail
 
 
 def test_products_per_month(spark):
@@ -47,3 +50,12 @@ def test_late_sales(spark):
         ("a", day, "2024-02", 3, Decimal("3.00")),
         ("a", day, "2024-01", 1, None),
     }
+
+
+def test_products_account_for_all_sales(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    total = [
+        report(spark, folder).agg(F.sum("total_sales")).first()[0]
+        for report in (retail.product_monthly_sales, retail.customer_monthly_sales)
+    ]
+    assert total[0] == total[1] > 0

@@ -43,8 +43,8 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[RetailTables, Ingested]:
     return t, ingest(spark, t.landing)
 
 
-def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed sales of every accepted file joined to the three dimensions."""
+def enriched_sales(spark: SparkSession, folder: str, carry: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed sales of every accepted file joined to the three dimensions; ``carry`` as in ``enrich_sales``."""
     t, ing = _ingest(spark, folder)
     sales, hot = ing.conformed(), None
     if needs_hot_key_split(t.shoppers):
@@ -53,7 +53,7 @@ def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
         sales = spark.read.parquet(path)
         hot = hot_customers(spark, sales)
     shoppers = F.broadcast(t.shoppers) if hot is None else t.shoppers
-    return eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, hot_customers=hot)
+    return eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, carry, hot)
 
 
 def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,8 @@ def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """What does each product of the catalogue sell per month, and what sells that it does not list?"""
-    return mo.product_monthly_sales(enriched_sales(spark, folder), _tables(spark, folder).products)
+    sales = enriched_sales(spark, folder, carry=("product_name", "quantity"))
+    return mo.product_monthly_sales(sales, _tables(spark, folder).products)
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
