@@ -1,7 +1,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,11 +26,13 @@ def texts():
     return list(enumerate(odd + words + special))
 
 
-def test_counts_equal_the_library(spark, texts):
+@pytest.mark.parametrize("most_common", [1_000_000, 20, 0])
+def test_counts_equal_the_library(spark, texts, most_common):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
-    found = count_tokens(spark.createDataFrame(texts, "doc_id long, text string"), PIECES)
-    want = {(i, len((text or "").encode()), len(model.encode(text or ""))) for i, text in texts}
-    assert {tuple(row) for row in found.collect()} == want
+    rows = [*texts, (7, "a row  twice"), (7, "a row  twice"), (None, "no id")]
+    found = count_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), PIECES, most_common)
+    want = Counter((i, len((text or "").encode()), len(model.encode(text or ""))) for i, text in rows)
+    assert Counter(tuple(row) for row in found.collect()) == want
 
 
 def test_forgotten_pieces_are_learned_again(spark, texts, monkeypatch):
