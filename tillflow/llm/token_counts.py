@@ -66,10 +66,10 @@ def _pretokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def _distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         raw, starts, hashes, _ = _pretokens(pc.fill_null(batch.column("text"), ""))
-        found, first, times = np.unique(hashes, return_index=True, return_counts=True)
+        _, first, times = np.unique(hashes, return_index=True, return_counts=True)
         text, ends = raw.tobytes(), np.append(starts[1:], len(raw))
         pretokens = [text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        yield pa.record_batch([pa.array(found), pa.array(pretokens, pa.string()), pa.array(times)], names=["hash", "pretoken", "times"])
+        yield pa.record_batch([pa.array(pretokens, pa.string()), pa.array(times)], names=["pretoken", "times"])
 
 
 def count_tokens(docs: DataFrame, model_file: str, most_common: int = MOST_COMMON) -> DataFrame:
@@ -83,11 +83,13 @@ def count_tokens(docs: DataFrame, model_file: str, most_common: int = MOST_COMMO
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            raw, offsets = flat_bytes(batch.column("pretoken"))
+            hashes = run_hashes(raw, offsets[:-1], np.diff(offsets)).view(np.int64)
             tokens = pa.array(_tokens(_model(model_file), batch.column("pretoken").to_pylist()), pa.int64())
-            yield pa.record_batch([batch.column("hash"), batch.column("times"), tokens], names=["hash", "times", "tokens"])
+            yield pa.record_batch([pa.array(hashes), batch.column("times"), tokens], names=["hash", "times", "tokens"])
 
-    distinct = docs.select("text").mapInArrow(_distinct, "hash long, pretoken string, times long")
-    distinct = distinct.groupBy("hash", "pretoken").agg(F.sum("times").alias("times"))
+    distinct = docs.select("text").mapInArrow(_distinct, "pretoken string, times long")
+    distinct = distinct.groupBy("pretoken").agg(F.sum("times").alias("times"))
     table = written(distinct.mapInArrow(counted, "hash long, times long, tokens long"), "pretoken-counts")
 
     total = table.agg(F.sum("times")).first()[0] or 0
@@ -125,7 +127,8 @@ def count_tokens(docs: DataFrame, model_file: str, most_common: int = MOST_COMMO
     schema = "doc_id long, n_bytes long, tokens long, others array<struct<hash: long, times: long>>"
     # Rows are numbered before they are written, so that repeated documents stay apart.
     parts = written(docs.mapInArrow(summed, schema).withColumn("row", F.monotonically_increasing_id()), "pretoken-frequencies")
-    key = ["row", "doc_id", "n_bytes"]
-    others = parts.select(*key, F.inline("others")).join(table.select("hash", F.col("tokens").alias("each")), "hash")
-    sums = parts.select(*key, "tokens").union(others.select(*key, F.col("times") * F.col("each")))
-    return sums.groupBy(*key).agg(F.sum("tokens").alias("n_tokens")).drop("row")
+    others = parts.select("row", F.inline("others")).join(table.select("hash", F.col("tokens").alias("each")), "hash")
+    others = others.select("row", (F.col("times") * F.col("each")).alias("tokens"))
+    # Only one row of each document has its id and size, so the many others stay narrow.
+    sums = parts.drop("others").unionByName(others, allowMissingColumns=True).groupBy("row")
+    return sums.agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens")).drop("row")
