@@ -1,6 +1,7 @@
 """Readers of a sales store see closed runs only, wherever a run stops. Sales come from the made-up golden landing area."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -28,8 +29,9 @@ def test_stopped_run_is_unseen_and_retried_at_the_same_time(spark, scratch):
     assert store.snapshot("customer_detail_mart").count() == store.snapshot("customer_detail_mart", retry.version).count() == sales
     assert store.customer_monthly().count() == 4
     later = _job(spark, store, RUN + timedelta(days=1))
-    later.plan()
-    assert later.nothing_to_do
+    files = {path for path in Path(scratch).rglob("*")}
+    later.run()
+    assert later.nothing_to_do and {path for path in Path(scratch).rglob("*")} == files
 
 
 def test_rebuild_reads_only_touched_months(spark, scratch, capsys):

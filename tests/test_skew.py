@@ -1,6 +1,11 @@
 """The hot-key split join gives exactly the plain join's rows."""
 
+from collections import Counter
+
+import pytest
+
 from tillflow.operators.skew import hot_keys, join_splitting_hot_keys
+from tillflow.plans import retail
 
 
 def test_split_join_equals_plain_join(spark):
@@ -30,3 +35,21 @@ def test_batch_job_uses_split_join_for_large_customer_tables(spark, scratch):
     monthly = {(r.customer_id, r.sales_date_month): r.total_sales for r in job.store.customer_monthly().collect()}
     assert monthly[(2, "2023-04")] == Decimal("330.00") and len(monthly) == 4
     assert job.store.spark.read.parquet(job.store.run_table_path("hot_customers", job.run_id)).count() >= 1
+
+
+def test_left_join_keeps_rows_without_a_match(spark):
+    fact = spark.createDataFrame([(1, i) for i in range(30)] + [(None, -1), (None, -2), (2, 5), (999, -3)], "k bigint, v int")
+    dim = spark.createDataFrame([(1, "one"), (2, "two")], "k bigint, name string")
+    for hot in ([(1,)], [(999,)], []):
+        split = join_splitting_hot_keys(fact, dim, "k", spark.createDataFrame(hot, "k bigint"), "left")
+        assert Counter(map(tuple, split.select("k", "v", "name").collect())) == Counter(
+            map(tuple, fact.join(dim, "k", "left").select("k", "v", "name").collect())
+        )
+
+
+@pytest.mark.parametrize("name", ["join_customer", "orphan_sales", "touched_months", "enrich_sales"])
+def test_reports_are_the_same_with_hot_customers_split_out(spark, data_root, monkeypatch, name):
+    folder, report = f"{data_root}/sf0.001", getattr(retail, name)
+    whole = Counter(map(str, report(spark, folder).collect()))
+    monkeypatch.setattr(retail, "needs_hot_key_split", lambda shoppers: True)
+    assert Counter(map(str, report(spark, folder).collect())) == whole

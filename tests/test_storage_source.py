@@ -32,3 +32,4 @@ def test_files_on_disk_match_line_tables(spark, scratch):
     rows = sorted(tuple(r)[1:] for r in ingest(spark, area).sales().collect())
     want = sorted(tuple(r)[1:] for r in ingest(spark, golden.landing(spark, objects)).sales().collect())
     assert rows == want and len(rows) == 12
+    assert "Join" not in area.lines._jdf.queryExecution().executedPlan().toString()

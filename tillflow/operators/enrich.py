@@ -8,8 +8,8 @@ unique, so each surviving sale gives exactly one row and repeated sales stay.
 
 Join strategy is left to Catalyst and adaptive execution: small dimensions
 (stores, staff) fall under the broadcast threshold from their Parquet sizes,
-the customer table may not, and a hot customer key is split by AQE's skew
-join.  The joins are ordered smallest dimension first, which gives the same
+the customer table may not, and callers can name the hot customers whose
+sales must not gather in one task.  The joins are ordered smallest dimension first, which gives the same
 rows as the customer-store-staff order because inner joins commute.
 """
 
@@ -63,9 +63,21 @@ def _carry(sales: DataFrame, carry: tuple[str, ...] | None) -> tuple[str, ...]:
     return carry
 
 
-def join_customer(sales: DataFrame, shoppers: DataFrame, carry: tuple[str, ...] | None = None) -> DataFrame:
+def _with_customers(sales: DataFrame, customers: DataFrame, hot_customers: DataFrame | None, how: str = "inner") -> DataFrame:
+    if hot_customers is None:
+        return sales.join(customers, "customer_id", how)
+    return join_splitting_hot_keys(sales, customers, "customer_id", hot_customers, how)
+
+
+def join_customer(
+    sales: DataFrame,
+    shoppers: DataFrame,
+    carry: tuple[str, ...] | None = None,
+    hot_customers: DataFrame | None = None,
+) -> DataFrame:
+    """Sales of known customers; ``hot_customers`` as in ``enrich_sales``."""
     carry = _carry(sales, carry)
-    joined = _sale_part(sales, carry).join(customer_dimension(shoppers), "customer_id")
+    joined = _with_customers(_sale_part(sales, carry), customer_dimension(shoppers), hot_customers)
     return joined.select(*carry, *SALE_KEEP_COLUMNS, *CUSTOMER_COLUMNS)
 
 
@@ -103,29 +115,28 @@ def enrich_sales(
         .join(store_dimension(shops), "store_id")
         .join(sales_person_dimension(sales_team), "sales_person_id")
     )
-    customers = customer_dimension(shoppers)
-    if hot_customers is None:
-        joined = partial.join(customers, "customer_id")
-    else:
-        joined = join_splitting_hot_keys(partial, customers, "customer_id", hot_customers)
+    joined = _with_customers(partial, customer_dimension(shoppers), hot_customers)
     return joined.select(*carry, *ENRICHED_COLUMNS)
 
 
-def orphan_sales(sales: DataFrame, shoppers: DataFrame, shops: DataFrame, sales_team: DataFrame) -> DataFrame:
+def orphan_sales(
+    sales: DataFrame,
+    shoppers: DataFrame,
+    shops: DataFrame,
+    sales_team: DataFrame,
+    hot_customers: DataFrame | None = None,
+) -> DataFrame:
     """Sales that enrichment drops, with the keys that failed to match.
 
     Each dimension contributes a left join on its key only (one boolean per
     key), so the three lookups stay narrow; ``unmatched`` lists 'customer',
-    'store' and 'sales_person' in that order.
+    'store' and 'sales_person' in that order.  ``hot_customers`` as in ``enrich_sales``.
     """
     cust = shoppers.select("customer_id", F.lit(True).alias("has_customer"))
     store = shops.select(F.col("id").alias("store_id"), F.lit(True).alias("has_store"))
     staff = sales_team.select(F.col("id").alias("sales_person_id"), F.lit(True).alias("has_sales_person"))
-    flagged = (
-        sales.join(store, "store_id", "left")
-        .join(staff, "sales_person_id", "left")
-        .join(cust, "customer_id", "left")
-    )
+    flagged = sales.join(store, "store_id", "left").join(staff, "sales_person_id", "left")
+    flagged = _with_customers(flagged, cust, hot_customers, "left")
     unmatched = F.filter(
         F.array(
             F.when(F.col("has_customer").isNull(), F.lit("customer")),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.csvtext import (
@@ -182,6 +182,14 @@ def quarantine_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_history(quarantine: DataFrame) -> DataFrame:
+    """Every run that set a file aside, with the file's runs numbered in time order from 1."""
+    nth = F.row_number().over(Window.partitionBy("file_location").orderBy("run_time", "run_id"))
+    return quarantine.select(
+        "file_location", "run_time", "file_name", "reason", "missing_columns", nth.cast("bigint").alias("occurrence")
+    )
+
+
 def landing_validation(verdicts: DataFrame) -> DataFrame:
     return verdicts.select(
         "file_location", "file_name", "is_csv", "header", "missing_columns", "verdict"

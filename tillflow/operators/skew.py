@@ -31,8 +31,10 @@ def hot_keys(fact: DataFrame, key: str, total_rows: int, max_hot_keys: int = MAX
     )
 
 
-def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Inner join of ``fact`` and ``dim`` on ``key``, hot keys through a broadcast.
+def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``fact`` and ``dim`` on ``key``, hot keys through a broadcast.
+
+    Rows without a key, which a left join keeps, go with the hot ones, so they are not gathered either.
 
     ``hot`` must be bounded (see ``hot_keys``); it is broadcast, as is the
     part of ``dim`` that matches it.
@@ -41,4 +43,7 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, hot: Data
     hot_rows = fact.join(hot_b, key, "left_semi")
     cold_rows = fact.join(hot_b, key, "left_anti")
     hot_dim = F.broadcast(dim.join(hot_b, key, "left_semi"))
-    return hot_rows.join(hot_dim, key).unionByName(cold_rows.join(dim, key))
+    if how == "left":
+        hot_rows = hot_rows.unionByName(fact.where(F.col(key).isNull()))
+        cold_rows = cold_rows.where(F.col(key).isNotNull())
+    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))

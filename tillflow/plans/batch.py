@@ -6,7 +6,7 @@ Steps, in order (each is a method, so a caller can also run them one by one):
    report stale files (opened by a run that never closed them; they are
    retried; written to ``stale/run_id=<r>``), keep the pending files and fix
    the run's file list by writing it.  Fails when nothing is listed, or when files are pending but none is
-   an accepted CSV; when every file is done the run does nothing.
+   an accepted CSV; when every file is done the run leaves the store as it is.
 2. ``quarantine``: append the run's rejected files, with the reason.
 3. ``open_ledger``: append an open row per accepted file, before any sale
    row is read.
@@ -46,6 +46,7 @@ from tillflow.operators.skew import hot_keys
 from tillflow.plans.enrichment import MAX_BROADCAST_CUSTOMERS, needs_hot_key_split
 from tillflow.plans.ingest import ingest
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
+from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS, TOTAL
 from tillflow.sinks.files import publish_snapshot, version_of
 from tillflow.sources.landing import LandingArea
@@ -116,19 +117,22 @@ class SalesBatchJob:
     # 1 --------------------------------------------------------------------
     def plan(self) -> "SalesBatchJob":
         profile = fo.profile_files(self.area)
-        verdicts = self.store.write_run_table(fo.file_verdicts(profile), "verdicts", self.run_id)
+        path = new_work_dir(self.spark, "verdicts")
+        fo.file_verdicts(profile).write.parquet(path)
+        self.verdicts = verdicts = self.spark.read.parquet(path)
         if verdicts.isEmpty():
             raise NothingListed("no file is listed under the landing prefix")
-        self.verdicts = verdicts
         self.latest = lo.latest_state(self.store.ledger_rows())
         manifest = verdicts.select("file_location", "file_name", "length", "modified_at")
-        self.stale = self.store.write_run_table(lo.stale_files(manifest, self.latest), "stale", self.run_id)
+        self.stale = lo.stale_files(manifest, self.latest)
         pending = lo.pending_files(manifest, self.latest, self.store.quarantine())
         run_files = verdicts.join(pending.select("file_location"), "file_location", "left_semi")
-        self.run_files = self.store.write_run_table(run_files, "files", self.run_id)
-        if self.run_files.isEmpty():
+        if run_files.isEmpty():
             self.nothing_to_do = True
             return self
+        self.verdicts = self.store.write_run_table(verdicts, "verdicts", self.run_id)
+        self.stale = self.store.write_run_table(self.stale, "stale", self.run_id)
+        self.run_files = self.store.write_run_table(run_files, "files", self.run_id)
         self.accepted = self.run_files.where(F.col("verdict") == fo.ACCEPTED)
         if self.accepted.isEmpty():
             raise NoAcceptedFile("files are pending but none is an accepted CSV")
@@ -138,7 +142,7 @@ class SalesBatchJob:
     def quarantine(self) -> "SalesBatchJob":
         if not self.nothing_to_do:
             rows = fo.quarantine_rows(self.run_files)
-            self.store.write_quarantine(rows, self.run_id)
+            self.store.write_quarantine(rows, self.run_id, self.run_time)
         return self
 
     # 3 --------------------------------------------------------------------

@@ -19,6 +19,7 @@ from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.operators import rows as ro
+from tillflow.plans import teams
 from tillflow.plans.enrichment import hot_customers, needs_hot_key_split
 from tillflow.plans.ingest import Ingested, ingest
 from tillflow.plans.sizing import broadcast_if_bounded
@@ -43,16 +44,22 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[RetailTables, Ingested]:
     return t, ingest(spark, t.landing)
 
 
+def _customer_join(
+    spark: SparkSession, sales: DataFrame, shoppers: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Sales, customers and hot customers, ready to be joined without gathering one customer's sales in a task."""
+    if not needs_hot_key_split(shoppers):
+        return sales, F.broadcast(shoppers), None
+    path = new_work_dir(spark, "typed-sales")
+    sales.write.parquet(path)
+    sales = spark.read.parquet(path)
+    return sales, shoppers, hot_customers(spark, sales)
+
+
 def enriched_sales(spark: SparkSession, folder: str, carry: tuple[str, ...] | None = None) -> DataFrame:
     """Typed sales of every accepted file joined to the three dimensions; ``carry`` as in ``enrich_sales``."""
     t, ing = _ingest(spark, folder)
-    sales, hot = ing.conformed(), None
-    if needs_hot_key_split(t.shoppers):
-        path = new_work_dir(spark, "typed-sales")
-        sales.write.parquet(path)
-        sales = spark.read.parquet(path)
-        hot = hot_customers(spark, sales)
-    shoppers = F.broadcast(t.shoppers) if hot is None else t.shoppers
+    sales, shoppers, hot = _customer_join(spark, ing.conformed(), t.shoppers)
     return eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, carry, hot)
 
 
@@ -74,6 +81,11 @@ def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return mo.product_monthly_sales(sales, _tables(spark, folder).products)
 
 
+def manager_team_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What does the team of each manager sell per month, counting everyone below them?"""
+    return teams.manager_team_sales(sales_team_detail_mart(spark, folder), _tables(spark, folder).sales_team)
+
+
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which files brought sales of months that were long over when they landed?"""
     t, ing = _ingest(spark, folder)
@@ -155,7 +167,8 @@ def repeated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_customer(spark: SparkSession, folder: str) -> DataFrame:
     t, ing = _ingest(spark, folder)
-    return eo.join_customer(ing.sales(), t.shoppers)
+    sales, shoppers, hot = _customer_join(spark, ing.sales(), t.shoppers)
+    return eo.join_customer(sales, shoppers, hot_customers=hot)
 
 
 def join_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +187,8 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     t, ing = _ingest(spark, folder)
-    return eo.orphan_sales(ing.sales(), t.shoppers, t.shops, t.sales_team)
+    sales, shoppers, hot = _customer_join(spark, ing.sales(), t.shoppers)
+    return eo.orphan_sales(sales, shoppers, t.shops, t.sales_team, hot)
 
 
 # -- marts -------------------------------------------------------------------
@@ -261,5 +275,5 @@ def touched_months(spark: SparkSession, folder: str) -> DataFrame:
     pending = lo.pending_files(fo.file_manifest(profile), latest).select("file_location")
     verdicts = fo.file_verdicts(profile).join(pending, "file_location", "left_semi")
     ing = ingest(spark, t.landing, verdicts)
-    enriched = eo.enrich_sales(ing.conformed(), t.shoppers, t.shops, t.sales_team)
-    return lo.touched_months(enriched)
+    sales, shoppers, hot = _customer_join(spark, ing.conformed(), t.shoppers)
+    return lo.touched_months(eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, hot_customers=hot))

@@ -23,6 +23,7 @@ from tillflow.plans.store import OPEN_PHASE, CLOSE_PHASE, SalesStore
 from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS, LEDGER_COLUMNS
 from tillflow.sinks import files as sink
+from tillflow.sources.landing import LandingArea
 from tillflow.sources.tables import RetailTables
 
 RUN_TIME = datetime(2025, 2, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -61,24 +62,28 @@ def quarantine_files(spark: SparkSession, folder: str) -> DataFrame:
     store = SalesStore(spark, new_work_dir(spark, "quarantine"))
     run_id = run_id_of(RUN_TIME)
     rows = fo.quarantine_rows(fo.file_verdicts(fo.profile_files(t.landing)))
-    store.write_quarantine(rows, run_id)
-    return store.quarantine().where(F.col("run_id") == run_id).drop("run_id")
+    store.write_quarantine(rows, run_id, RUN_TIME)
+    return store.quarantine().where(F.col("run_id") == run_id).drop("run_id", "run_time")
 
 
 def landing_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the folder's landing area into a new store."""
+    return validate_landing(_tables(spark, folder).landing, SalesStore(spark, new_work_dir(spark, "validation")), RUN_TIME)
+
+
+def validate_landing(area: LandingArea, store: SalesStore, run_time: datetime) -> DataFrame:
     """List, classify, read headers, decide, and quarantine the rejects.
 
-    Fails when nothing is listed or when no CSV file is accepted.
+    Fails when nothing is listed or when no CSV file is accepted. A run repeated under its run time
+    replaces what it wrote.
     """
-    t = _tables(spark, folder)
-    store = SalesStore(spark, new_work_dir(spark, "validation"))
-    run_id = run_id_of(RUN_TIME)
-    verdicts = store.write_run_table(fo.file_verdicts(fo.profile_files(t.landing)), "verdicts", run_id)
+    run_id = run_id_of(run_time)
+    verdicts = store.write_run_table(fo.file_verdicts(fo.profile_files(area)), "verdicts", run_id)
     if verdicts.isEmpty():
         raise RuntimeError("no file is listed under the landing prefix")
     if verdicts.where(F.col("verdict") == fo.ACCEPTED).isEmpty():
         raise RuntimeError("no CSV file under the landing prefix is accepted")
-    store.write_quarantine(fo.quarantine_rows(verdicts), run_id)
+    store.write_quarantine(fo.quarantine_rows(verdicts), run_id, run_time)
     return fo.landing_validation(verdicts)
 
 

@@ -277,6 +277,21 @@ SALES_TEAM_MONTHLY_SALES_SQL = _ROWS + (
     " SELECT store_id, sales_person_id, full_name, sales_month, total_sales FROM team_monthly"
 )
 
+MANAGER_TEAM_SALES_SQL = _with(FILE_CTES_SQL, ROW_CTES_SQL, """
+managers AS (
+  SELECT m.id, m.first_name || ' ' || m.last_name AS full_name FROM sales_team m
+  WHERE EXISTS (SELECT 1 FROM sales_team p WHERE p.manager_id = m.id AND p.id <> m.id)
+),
+teams AS (
+  SELECT id AS manager_id, id AS member_id FROM managers
+  UNION
+  SELECT t.manager_id, p.id FROM teams t JOIN sales_team p ON p.manager_id = t.member_id
+)
+SELECT t.manager_id, any_value(m.full_name) AS full_name, d.sales_month,
+       CAST(sum(d.total_cost) AS DECIMAL(18,2)) AS total_sales
+FROM teams t JOIN managers m ON m.id = t.manager_id JOIN team_detail d ON d.sales_person_id = t.member_id
+GROUP BY t.manager_id, d.sales_month""").replace("WITH", "WITH RECURSIVE", 1)
+
 SALES_TEAM_INCENTIVE_SQL = _ROWS + """
 SELECT store_id, sales_person_id, full_name, sales_month, total_sales,
   CASE WHEN total_sales IS NULL THEN NULL
@@ -395,6 +410,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_monthly_sales": CUSTOMER_MONTHLY_SALES_SQL,
     "customer_daily_sales": CUSTOMER_DAILY_SALES_SQL,
     "sales_team_monthly_sales": SALES_TEAM_MONTHLY_SALES_SQL,
+    "manager_team_sales": MANAGER_TEAM_SALES_SQL,
     "sales_team_incentive": SALES_TEAM_INCENTIVE_SQL,
     "sales_team_incentive_flat": SALES_TEAM_INCENTIVE_FLAT_SQL,
     "customer_month_total": CUSTOMER_MONTH_TOTAL_SQL,

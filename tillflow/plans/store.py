@@ -18,6 +18,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType(), True),
         T.StructField("reason", T.StringType(), True),
         T.StructField("missing_columns", T.ArrayType(T.StringType()), True),
+        T.StructField("run_time", T.TimestampType(), True),
         T.StructField("run_id", T.StringType(), True),
     ]
 )
@@ -120,9 +122,10 @@ class SalesStore:
     def quarantine(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
-    def write_quarantine(self, rows: DataFrame, run_id: str) -> None:
-        tagged = rows.select("file_location", "file_name", "reason", "missing_columns").withColumn(
-            "run_id", F.lit(run_id)
+    def write_quarantine(self, rows: DataFrame, run_id: str, run_time: datetime) -> None:
+        """Keep a run's rejected files beside those of other runs; repeating a run replaces its own."""
+        tagged = rows.select("file_location", "file_name", "reason", "missing_columns").withColumns(
+            {"run_time": F.lit(run_time).cast("timestamp"), "run_id": F.lit(run_id)}
         )
         write_partitioned(tagged, self.path("quarantine"), ["run_id"])
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.naming import base_name
@@ -63,13 +63,14 @@ def from_tables(files: DataFrame, lines: DataFrame, min_partitions: int | None =
     )
 
 
-def _text_lines(spark: SparkSession, paths: str | list[str], listing: DataFrame) -> DataFrame:
-    lines = (
+def _text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of the objects; each knows its object, so no join has to move them."""
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(paths)
         .select(
-            F.col("_metadata.file_path").alias("meta_path"),
+            F.col("_metadata.file_path").alias("file_id"),
             F.struct(
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("pos"),
@@ -77,25 +78,21 @@ def _text_lines(spark: SparkSession, paths: str | list[str], listing: DataFrame)
             F.col("value").alias("line"),
         )
     )
-    # The listing's ``path`` is decoded while ``_metadata.file_path`` is
-    # URL-encoded; lines are tied to files through the encoded spelling.
-    return lines.join(listing.select("meta_path", "file_id"), "meta_path").select("file_id", "line_no", "line")
 
 
-def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select(
-            F.col("path").alias("file_id"),
-            F.col("path").alias("file_location"),
-            base_name(F.col("path")).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length"),
-            F.col("_metadata.file_path").alias("meta_path"),
-        )
-    )
+def object_columns() -> list[Column]:
+    """What a landing area needs of Spark's ``binaryFile`` source, batch or stream.
+
+    ``path`` is decoded while ``_metadata.file_path`` is URL-encoded; the encoded spelling is the
+    one that lines know too, so it is the ``file_id``.
+    """
+    return [
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("path").alias("file_location"),
+        base_name(F.col("path")).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length"),
+    ]
 
 
 def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
@@ -107,9 +104,8 @@ def from_storage(spark: SparkSession, prefix: str) -> LandingArea:
     source; their order within an object is the split's start offset followed
     by the row's position inside that split.
     """
-    listing = _listing(spark, prefix)
-    lines = _text_lines(spark, prefix, listing)
-    return LandingArea(listing.select("file_id", "file_location", "file_name", "modified_at", "length"), lines)
+    objects = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
+    return LandingArea(objects.select(*object_columns()), _text_lines(spark, prefix))
 
 
 def lines_of_files(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -122,8 +118,7 @@ def lines_of_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     paths = [r.file_location for r in files.select("file_location").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "file_id string, line_no struct<block:bigint,pos:bigint>, line string")
-    escaped = [glob_escape(p) for p in paths]
-    return _text_lines(spark, escaped, _listing(spark, escaped))
+    return _text_lines(spark, [glob_escape(p) for p in paths])
 
 
 def glob_escape(path: str) -> str:

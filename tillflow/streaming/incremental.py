@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.naming import base_name, month_key
+from tillflow.functions.naming import month_key
 from tillflow.operators import enrich as eo
 from tillflow.operators import files as fo
 from tillflow.operators import ledger as lo
@@ -41,7 +41,7 @@ from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
 from tillflow.schema import ENRICHED_COLUMNS
 from tillflow.sinks.files import write_partitioned
-from tillflow.sources.landing import LandingArea
+from tillflow.sources.landing import LandingArea, object_columns
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -80,13 +80,7 @@ def arrivals_from_storage(spark: SparkSession, prefix: str, max_files_per_trigge
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(prefix).select(
-        F.col("path").alias("file_id"),
-        F.col("path").alias("file_location"),
-        base_name(F.col("path")).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length"),
-    )
+    return reader.load(prefix).select(*object_columns())
 
 
 def arrivals_from_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -146,7 +140,7 @@ class IncrementalSalesJob:
             area = LandingArea(files, self.lines.join(keep, "file_id", "left_semi"))
         verdicts = fo.file_verdicts(fo.profile_files(area))
         if self.verdicts_only:
-            self._emit_verdicts(verdicts, run_id)
+            self._emit_verdicts(verdicts, run_id, run_time)
             return
         latest = lo.latest_state(self.store.ledger().where(F.col("run_id") != run_id).select(
             "id", "file_name", "file_location", "created_date", "updated_date", "status"
@@ -155,7 +149,7 @@ class IncrementalSalesJob:
         run_files = self.store.write_run_table(
             verdicts.join(pending, "file_location", "left_semi"), "files", run_id
         )
-        self.store.write_quarantine(fo.quarantine_rows(run_files), run_id)
+        self.store.write_quarantine(fo.quarantine_rows(run_files), run_id, run_time)
         accepted = run_files.where(F.col("verdict") == fo.ACCEPTED)
         if accepted.isEmpty():
             return
@@ -184,7 +178,7 @@ class IncrementalSalesJob:
         )
         self.store.write_ledger(closed, run_id, CLOSE_PHASE)
 
-    def _emit_verdicts(self, verdicts: DataFrame, run_id: str) -> None:
+    def _emit_verdicts(self, verdicts: DataFrame, run_id: str, run_time: datetime) -> None:
         """Append each file's verdict once: files already emitted are skipped."""
         path = self.store.path("verdicts_stream")
         fresh = verdicts.select(
@@ -202,7 +196,7 @@ class IncrementalSalesJob:
             "file_location", "file_name", F.col("verdict").alias("reason"),
             F.when(F.col("is_csv"), F.col("missing_columns")).alias("missing_columns"),
         )
-        self.store.write_quarantine(rejected, run_id)
+        self.store.write_quarantine(rejected, run_id, run_time)
 
     def _rebuild_customer_months(self, run_id: str) -> None:
         """Rewrite the monthly customer mart for the months this batch touches."""
