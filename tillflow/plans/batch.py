@@ -85,6 +85,18 @@ class Dimensions:
     products: DataFrame | None = None
 
 
+def build_monthly(
+    enriched: DataFrame, dims: Dimensions, incentive_rate: Decimal, incentive_top_n: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The customer and the sales-team monthly mart, with everyone's present name and address."""
+    enriched = enriched.select(*ENRICHED_COLUMNS)
+    cust = mo.customer_monthly_sales(mo.customer_detail_mart(enriched))
+    cust = mo.with_current_names(cust, ["customer_id", "sales_date_month"], mo.customer_names(dims.shoppers))
+    team = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched))
+    team = mo.with_current_names(team, ["sales_person_id", "store_id", "sales_month"], mo.salesperson_names(dims.sales_team))
+    return cust, mo.sales_team_incentive(team, incentive_rate, incentive_top_n)
+
+
 @dataclass
 class SalesBatchJob:
     spark: SparkSession
@@ -202,15 +214,8 @@ class SalesBatchJob:
     def rebuild_monthly(self) -> "SalesBatchJob":
         if self.nothing_to_do:
             return self
-        enriched = self.store.months_to_rebuild(self.fact_schema, self.run_id).select(*ENRICHED_COLUMNS)
-        cust = mo.customer_monthly_sales(mo.customer_detail_mart(enriched))
-        cust = mo.with_current_names(cust, ["customer_id", "sales_date_month"], mo.customer_names(self.dims.shoppers))
-        team = mo.sales_team_monthly_sales(mo.sales_team_detail_mart(enriched))
-        team = mo.sales_team_incentive(
-            mo.with_current_names(team, ["sales_person_id", "store_id", "sales_month"], mo.salesperson_names(self.dims.sales_team)),
-            self.incentive_rate,
-            self.incentive_top_n,
-        )
+        enriched = self.store.months_to_rebuild(self.fact_schema, self.run_id)
+        cust, team = build_monthly(enriched, self.dims, self.incentive_rate, self.incentive_top_n)
         self.store.write_monthly(cust, "customer_monthly", "sales_date_month", self.run_id)
         self.store.write_monthly(team, "sales_team_monthly", "sales_month", self.run_id)
         return self

@@ -12,6 +12,7 @@
 * ``marts/<name>/version=<v>/run_id=<r>``: detail marts published per run.
 * ``customer_monthly`` / ``sales_team_monthly``: summary marts partitioned
   by month and run; a month is read as the last closed run left it.
+* ``withdrawn``: files taken back out after their run, by the run that did so.
 * ``runs/run_id=<r>``: the verdicts of the files a run took.
 """
 
@@ -46,6 +47,8 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("file_location", T.StringType(), True), _PARTITION[0]])
+
 CUSTOMER_MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),
@@ -153,17 +156,46 @@ class SalesStore:
 
         The months, a short list, are given as literals, so other months' folders are not read.
         """
-        fact = self.fact(schema)
-        touched = fact.where(F.col("run_id") == run_id).select("sales_month").distinct()
-        months = [row.sales_month for row in touched.collect()]
-        wanted = F.col("sales_month").isin([month for month in months if month is not None])
-        if None in months:
+        touched = self.fact(schema).where(F.col("run_id") == run_id).select("sales_month").distinct()
+        return self.sales_of_months(schema, touched, run_id)
+
+    def sales_of_months(self, schema: T.StructType, months: DataFrame, run_id: str) -> DataFrame:
+        found = [row.sales_month for row in months.collect()]
+        wanted = F.col("sales_month").isin([month for month in found if month is not None])
+        if None in found:
             wanted = wanted | F.col("sales_month").isNull()
-        mine = self.spark.range(1).select(F.lit(run_id).alias("run_id"))
-        return fact.where(wanted).join(self.closed_runs().union(mine), "run_id", "left_semi")
+        return self.readable_fact(schema, run_id).where(wanted)
+
+    def readable_fact(self, schema: T.StructType, run_id: str | None = None) -> DataFrame:
+        """The sales of closed runs, and of ``run_id``, without those of withdrawn files."""
+        runs = self.closed_runs()
+        if run_id:
+            runs = runs.union(self.spark.range(1).select(F.lit(run_id).alias("run_id")))
+        withdrawn = self.withdrawn().join(runs, "run_id", "left_semi").select("file_location")
+        return self.fact(schema).join(runs, "run_id", "left_semi").join(withdrawn, "file_location", "left_anti")
+
+    def fact_schema(self) -> T.StructType:
+        """The columns of the stored fact; months are text, though they look like dates."""
+        partitions = [T.StructField(name, T.StringType(), True) for name in ("sales_month", "run_id")]
+        stored = self.spark.read.parquet(self.path("fact")).schema
+        return T.StructType([f for f in stored if f.name not in ("sales_month", "run_id")] + partitions)
+
+    # withdrawn files --------------------------------------------------------
+    def withdrawn(self) -> DataFrame:
+        """Locations of files whose sales no longer count once the run that withdrew them is closed."""
+        return _read_or_empty(self.spark, self.path("withdrawn"), WITHDRAWN_SCHEMA)
+
+    def write_withdrawn(self, files: DataFrame, run_id: str) -> None:
+        write_partitioned(files.select("file_location", F.lit(run_id).alias("run_id")), self.path("withdrawn"), ["run_id"])
 
     # summary marts ----------------------------------------------------------
-    def write_monthly(self, df: DataFrame, mart: str, month: str, run_id: str) -> None:
+    def write_monthly(self, df: DataFrame, mart: str, month: str, run_id: str, months: DataFrame | None = None) -> None:
+        """Write a run's months. Of ``months``, those without sales get a row without keys, which
+        readers leave out, so that they don't fall back to an earlier run's rows."""
+        if months is not None:
+            wanted = months.select(F.col("sales_month").alias("wanted_month"))
+            found = wanted.join(df, F.col("wanted_month").eqNullSafe(F.col(month)), "left")
+            df = found.withColumn(month, F.col("wanted_month")).select(*df.columns)
         write_partitioned(df.withColumn("run_id", F.lit(run_id)), self.path(mart), [month, "run_id"])
 
     def _monthly(self, mart: str, schema: T.StructType, month: str) -> DataFrame:
@@ -182,8 +214,10 @@ class SalesStore:
 
     def customer_monthly(self) -> DataFrame:
         df = self._monthly("customer_monthly", CUSTOMER_MONTHLY_SCHEMA, "sales_date_month")
+        df = df.where(F.col("customer_id").isNotNull())
         return df.select("customer_id", "full_name", "address", "phone_number", "sales_date_month", "total_sales")
 
     def sales_team_monthly(self) -> DataFrame:
         df = self._monthly("sales_team_monthly", SALES_TEAM_MONTHLY_SCHEMA, "sales_month")
+        df = df.where(F.col("store_id").isNotNull())
         return df.select("store_id", "sales_person_id", "full_name", "sales_month", "total_sales", "incentive")

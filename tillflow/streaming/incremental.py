@@ -98,9 +98,8 @@ def run_id_of_batch(batch_id: int, checkpoint: str) -> str:
 
 
 def closed_fact(store: SalesStore) -> DataFrame:
-    """Enriched sales of the runs the ledger records as closed."""
-    fact = store.spark.read.parquet(store.path("fact"))
-    return fact.join(store.closed_runs(), "run_id", "left_semi")
+    """Enriched sales of the runs the ledger records as closed, without withdrawn files."""
+    return store.readable_fact(store.fact_schema())
 
 
 @dataclass
