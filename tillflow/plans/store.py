@@ -12,6 +12,7 @@
 * ``marts/<name>/version=<v>/run_id=<r>``: detail marts published per run.
 * ``customer_monthly`` / ``sales_team_monthly``: summary marts partitioned
   by month and run; a month is read as the last closed run left it.
+* ``incentive_payments/run_id=<r>``: what each settlement of incentives paid.
 * ``withdrawn``: files taken back out after their run, by the run that did so.
 * ``runs/run_id=<r>``: the verdicts of the files a run took.
 """
@@ -71,6 +72,11 @@ SALES_TEAM_MONTHLY_SCHEMA = T.StructType(
     ]
 )
 
+INCENTIVE_PAYMENT_SCHEMA = T.StructType(
+    [f for f in SALES_TEAM_MONTHLY_SCHEMA if f.name not in ("total_sales", "incentive")]
+    + [T.StructField(name, TOTAL, True) for name in ("paid", "due", "settlement")]
+)
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -180,6 +186,10 @@ class SalesStore:
         stored = self.spark.read.parquet(self.path("fact")).schema
         return T.StructType([f for f in stored if f.name not in ("sales_month", "run_id")] + partitions)
 
+    def incentive_payments(self) -> DataFrame:
+        """All incentives paid and repaid so far (``settlement``), with what was paid and due at the time."""
+        return _read_or_empty(self.spark, self.path("incentive_payments"), INCENTIVE_PAYMENT_SCHEMA)
+
     # withdrawn files --------------------------------------------------------
     def withdrawn(self) -> DataFrame:
         """Locations of files whose sales no longer count once the run that withdrew them is closed."""
