@@ -45,6 +45,13 @@ def test_passages_equal_brute_force(spark):
         assert sorted(map(tuple, found.collect())) == by_hand(docs, items, window)
 
 
+def test_passages_after_unknown_words(spark):
+    items = [(i, " ".join(f"q{i}x{k}" for k in range(20))) for i in range(200)]
+    docs = [(i, f"before{i} {' '.join(items[i % 200][1].split()[3:16])} after{i}") for i in range(4000)]
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, 15, 13, [str(i % 200)]) for i in range(4000)]
+
+
 def test_removal_keeps_clean_rows_and_cuts_long_passages(spark):
     item = " ".join(f"q{i}" for i in range(20))
     clean = " ".join(f"w{i}" for i in range(600))

@@ -105,8 +105,10 @@ class Automaton:
         breaks[1:-1] = ~self.pairs[gram_hashes(words, 2) & self.mask]
         breaks[first] = True
         edges = np.flatnonzero(breaks)
-        long = (np.diff(edges) >= self.shortest) & self.singles[words[edges[:-1]] & self.mask]
-        return edges[:-1][long], edges[1:][long]
+        lengths = np.diff(edges)
+        # Longer stretches may start with a word that only seems to stand before a passage.
+        held = (lengths >= self.shortest) & ((lengths > 1) | self.singles[words[edges[:-1]] & self.mask])
+        return edges[:-1][held], edges[1:][held]
 
     def passages(self, words: list[int]) -> Iterator[tuple[int, int, set[str]]]:
         """(first word, word after the last, items) of each passage, as its last word is read."""
