@@ -71,5 +71,23 @@ def test_classes_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, duplicate_classes(frame).collect())) == sorted(roots([i for i, _ in docs], links).items())
 
 
+def test_groups_around_the_limit_stay_whole(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijk") for _ in range(6))
+    docs, want = [], []
+    for group in range(12):
+        base, first = [word() for _ in range(200)], len(docs)
+        for _ in range(80 if group == 0 else 30):
+            copy = list(base)
+            for place in rng.sample(range(200), rng.choice([2, 3, 4])):
+                copy[place] = word()
+            docs.append((len(docs), " ".join(copy)))
+        exact = {i: weighted(text) for i, text in docs[first:]}
+        links = [(a, b) for a, b in combinations(exact, 2) if probability_jaccard(exact[a], exact[b]) >= 0.8]
+        want += roots(exact, links).items()
+    found = duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_empty_table(spark):
     assert duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []

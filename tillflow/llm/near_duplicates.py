@@ -6,9 +6,10 @@ first. Two documents agree in a slot with a probability equal to their probabili
 similarity, which for texts without repeated shingles is the usual Jaccard similarity.
 
 Documents that agree in all slots of some band meet in a bucket. There the sketches propose the
-links of a maximum spanning forest, so a bucket gives fewer links than it has members and none of
-its parts stays apart. Proposed links are verified on the full texts, and linked documents form a
-class. Copies with the same words are put together before any of this.
+links of a maximum spanning forest, so a bucket gives fewer links than it has members. Proposed
+links are verified on the full texts, and linked documents form a class. Where a rejected link leaves
+its ends apart, the bucket proposes others, until no untested link could join two of its classes.
+Copies with the same words are put together before any of this.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SLOTS = BANDS * ROWS
 MARGIN = 0.13
 #: Larger buckets are compared in blocks of about this many members, each block with each other.
 BLOCK = 2048
+#: Further links that each document of such a bucket proposes at first, and the factor for every later round.
+WIDER = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,18 +103,33 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(of, "doc_id long, copy long, n_words long, bands array<long>, sketch binary")
 
 
-def _forest(sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """Links of a maximum spanning forest of the members of a bucket, by estimated similarity.
+def _forest(
+    ids: np.ndarray, part: np.ndarray, sketches: np.ndarray, rejected: list[list[int] | None], least: float, width: int
+) -> Iterator[tuple[int, int]]:
+    """Links of a maximum spanning forest of the parts of a bucket, by estimated similarity.
 
-    Members that surely resemble the first one are linked to it at once. Then each other part
-    links to its most similar outsider, until no part has one of similarity `least`.
+    Members that surely resemble the first one are linked to it at once. Then each part but the
+    largest links to its most similar outsider, until none has one of similarity `least`. Before
+    that, each member outside the largest part proposes its `width` most similar outsiders.
+    Rejected links are not proposed again.
     """
-    agree = lambda i: np.count_nonzero(sketches == sketches[i], axis=1) / sketches.shape[1]
-    with_first = agree(0)
-    part = np.where(with_first >= 1 - (1 - least) / 3, 0, np.arange(len(sketches)))
-    yield from ((i, 0) for i in np.flatnonzero(part[1:] == 0) + 1)
-    loose = np.flatnonzero(part)
-    near = {i: agree(i) for i in loose.tolist()}
+
+    def agree(i: int) -> np.ndarray:
+        similar = np.count_nonzero(sketches == sketches[i], axis=1) / sketches.shape[1]
+        if rejected[i]:
+            similar[np.isin(ids, rejected[i])] = -1.0
+        return similar
+
+    part = np.unique(part, return_inverse=True)[1]
+    for i in np.flatnonzero((part != part[0]) & (agree(0) >= 1 - (1 - least) / 3)).tolist():
+        if part[i] != part[0]:
+            yield i, 0
+            part[part == part[i]] = part[0]
+    part[part == np.argmax(np.bincount(part))] = -1
+    near = {i: agree(i) for i in np.flatnonzero(part >= 0).tolist()}
+    for i, similar in near.items() if width else ():
+        outside = np.flatnonzero((part != part[i]) & (similar >= least))
+        yield from ((i, j) for j in outside[np.argsort(-similar[outside], kind="stable")[:width]].tolist())
     while near:
         best: dict[int, tuple[float, int, int]] = {}
         for i, similar in near.items():
@@ -126,11 +144,11 @@ def _forest(sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
                 yield -i, j
                 old, new = max(part[-i], part[j]), min(part[-i], part[j])
                 part[part == old] = new
-        near = {i: similar for i, similar in near.items() if part[i]}
+        near = {i: similar for i, similar in near.items() if part[i] >= 0}
 
 
-def _propose(least: float):
-    """Links within each bucket of a partition sorted by bucket."""
+def _propose(least: float, width: int):
+    """Links within each bucket of a partition sorted by bucket; `width` is 0 while nothing has been verified."""
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -146,24 +164,46 @@ def _propose(least: float):
                 held, edges = [table.slice(int(edges[-2]))], edges[:-1]
             ids = table.column("doc_id").to_numpy()
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            parts = table.column("part").to_numpy() if width else ids
+            rejected = table.column("rejected").to_pylist() if width else [None] * len(ids)
             sizes, starts = np.diff(edges), edges[:-1]
-            pairs = starts[sizes == 2]
+            pairs = starts[(sizes == 2) & (width == 0)]
             alike = pairs[np.count_nonzero(sketches[pairs] == sketches[pairs + 1], axis=1) >= least * SLOTS]
             links = {(a, b) if a < b else (b, a) for a, b in zip(ids[alike].tolist(), ids[alike + 1].tolist(), strict=True)}
-            for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-                own = ids[start : start + size]
-                links.update(tuple(sorted((int(own[i]), int(own[j])))) for i, j in _forest(sketches[start : start + size], least))
+            more = sizes > (1 if width else 2)
+            for start, size in zip(starts[more].tolist(), sizes[more].tolist(), strict=True):
+                at = slice(start, start + size)
+                own = ids[at]
+                found = _forest(own, parts[at], sketches[at], rejected[at], least, width)
+                links.update(tuple(sorted((int(own[i]), int(own[j])))) for i, j in found)
             a, b = zip(*links, strict=True) if links else ((), ())
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return of
 
 
-def _candidates(sketches: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between documents with different words that the sketches find similar."""
+def _candidates(sketches: DataFrame, least: float, known: tuple[DataFrame, DataFrame, DataFrame] | None = None, width: int = 0) -> DataFrame:
+    """Links (a, b) between documents with different words that the sketches find similar.
+
+    `known` has the roots of the parts so far, all rejected links, and those whose buckets are
+    searched again.
+    """
     firsts = sketches.groupBy("copy", "n_words").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     members = sketches.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    state = sketches.select("doc_id", "sketch")
+    if known:
+        roots, rejected, again = known
+        ends = [sketches.select(F.col("doc_id").alias(end), F.col("bands").alias(f"bands_{end}")) for end in "ab"]
+        common = again.join(ends[0], "a").join(ends[1], "b").select(F.explode(F.array_intersect("bands_a", "bands_b")).alias("band"))
+        members = members.join(common.distinct(), "band", "left_semi")
+        partners = rejected.union(rejected.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("rejected"))
+        state = (
+            state.join(roots.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+            .join(partners.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+            .select("doc_id", "sketch", F.coalesce("root", "doc_id").alias("part"), "rejected")
+        )
+    # The only link of two members has been tested in the first round.
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > (2 if known else 1))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -172,8 +212,9 @@ def _candidates(sketches: DataFrame, least: float) -> DataFrame:
         .select("doc_id", "band", own.alias("own"), other.alias("other"))
         .select("doc_id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
     )
-    with_sketch = placed.join(sketches.select("doc_id", "sketch"), "doc_id").select("bucket", "doc_id", "sketch")
-    return with_sketch.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(_propose(least), "a long, b long").distinct()
+    with_sketch = placed.join(state, "doc_id").select("bucket", *state.columns)
+    sorted_by_bucket = with_sketch.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
+    return sorted_by_bucket.mapInArrow(_propose(least, width), "a long, b long").distinct()
 
 
 def probability_jaccard(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray]) -> float:
@@ -211,6 +252,35 @@ def _verified(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     return links.join(first, "a").join(second, "b").select("a", "b", "text", "other").mapInArrow(of, "a long, b long")
 
 
+def _roots(sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(a, root) for the linked documents, as `components` gives it.
+
+    A forest joins all that its bucket finds similar. So only a rejected link whose ends are still
+    apart can leave an untested one between two parts, and only in the buckets where both ends are.
+    """
+    links = rejected = known = None
+    width = 0
+    while True:
+        proposed = written(_candidates(sketches, similarity - MARGIN, known, width), "proposed-links")
+        if known and proposed.isEmpty():
+            return roots
+        verified = written(_verified(proposed, docs, similarity), "verified-links")
+        links = links.union(verified) if links else verified
+        roots = components(links)
+        of = [roots.select(F.col("a").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
+        apart = (
+            proposed.join(verified, ["a", "b"], "left_anti")
+            .join(of[0], "a", "left")
+            .join(of[1], "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+        )
+        again = written(apart.select("a", "b"), "rejected-links")
+        if again.isEmpty():
+            return roots
+        rejected = rejected.union(again) if rejected else again
+        known, width = (roots, rejected, again), width * WIDER or WIDER
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and class_id (the smallest doc_id of its class) for each document.
 
@@ -221,8 +291,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = written(_sketches(docs), "sketches")
-    proposed = written(_candidates(sketches, similarity - MARGIN), "proposed-links")
-    roots = components(_verified(proposed, docs, similarity))
+    roots = _roots(sketches, docs, similarity)
     firsts = sketches.groupBy("copy", "n_words").agg(F.min("doc_id").alias("first"))
     first_of = sketches.select("doc_id", "copy", "n_words").join(firsts, ["copy", "n_words"]).select("doc_id", "first")
     classes = first_of.join(roots.withColumnRenamed("a", "first"), "first", "left").select(
