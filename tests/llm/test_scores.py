@@ -7,6 +7,7 @@ import pytest
 
 from tillflow.llm import backoff
 from tillflow.llm.backoff import backoff_scores
+from tillflow.llm.queries import language_model_scores
 from tillflow.llm.toxicity import score_toxicity, train
 
 
@@ -42,6 +43,14 @@ def test_scores_equal_brute_force(spark, monkeypatch, order):
     assert all((r.mean_log_score is None) == (r.n_words == 0) for r in rows)
 
 
+def test_corpus_model_looks_two_words_back(spark, scratch):
+    texts = ["a b c"] * 3 + ["d b e"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in language_model_scores(spark, scratch).collect()}
+    assert np.allclose([found[i] for i in range(len(texts))], by_hand(texts, 3, 2, 0.4))
+
+
 def test_empty_corpus(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     row = backoff_scores(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()

@@ -37,8 +37,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is to a bigram model of the whole corpus."""
-    return backoff_scores(read_table(spark, folder, "documents"))
+    """How predictable each document is to a trigram model of the whole corpus."""
+    return backoff_scores(read_table(spark, folder, "documents"), order=3)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
