@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.backoff import backoff_scores
+from tillflow.llm.collocations import collocations
 from tillflow.llm.contamination import find_passages
 from tillflow.llm.near_duplicates import duplicate_classes
 from tillflow.llm.packing import pack_documents
 from tillflow.llm.passages import remove_repeats
 from tillflow.llm.quality import judge_quality
+from tillflow.llm.simhash import similar_texts
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.toxicity import held_out, score_toxicity, train
 from tillflow.llm.urls import Rule, judge_urls
+from tillflow.llm.whitening import whiten
 from tillflow.sources.tables import read_table
 
 URL_RULES = (
@@ -86,3 +89,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of 100 bytes that start earlier, with a digest of the rest."""
     found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The 64-bit fingerprint of each document, and the group whose fingerprints differ in two bits or fewer."""
+    found = similar_texts(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the sixteen strongest principal components, with unit variance."""
+    whitened = whiten(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
