@@ -3,8 +3,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tillflow.llm import near_duplicates
 from tillflow.llm.components import components
 from tillflow.llm.near_duplicates import SLOTS, duplicate_classes, probability_jaccard, shingles, sketch
 from tillflow.llm.textbytes import Words
@@ -51,8 +51,8 @@ def test_similarity_and_its_estimate():
         assert abs(np.count_nonzero(slots[0] == slots[1]) / SLOTS - exact) < 0.2
 
 
-def test_classes_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # so that buckets here are split too
+@pytest.mark.parametrize("sizes", [{}, {"block": 8, "block_words": 2000}])  # the second splits buckets and groups here too
+def test_classes_equal_brute_force(spark, sizes):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghijk") for _ in range(4))
     texts = [None, "", "?!", "?!", "one two", "One, two!", "two one"]
@@ -68,7 +68,7 @@ def test_classes_equal_brute_force(spark, monkeypatch):
     exact = {i: weighted(text) for i, text in docs if Words(pa.array([text])).counts[0]}
     links = [(a, b) for a, b in combinations(exact, 2) if np.isin(exact[a][0], exact[b][0]).any() and probability_jaccard(exact[a], exact[b]) >= 0.8]
     frame = spark.createDataFrame(docs + docs[5:9], "doc_id long, text string")
-    assert sorted(map(tuple, duplicate_classes(frame).collect())) == sorted(roots([i for i, _ in docs], links).items())
+    assert sorted(map(tuple, duplicate_classes(frame, **sizes).collect())) == sorted(roots([i for i, _ in docs], links).items())
 
 
 def test_groups_around_the_limit_stay_whole(spark):

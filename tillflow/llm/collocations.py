@@ -23,7 +23,7 @@ from tillflow.llm.textbytes import flat_bytes, mixed, run_hashes, text_slices
 
 LONGEST = 4
 #: Bytes of text whose windows are counted together before they are shuffled.
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: Size of the bitmap of frequent pairs: 16 MB.
 PAIR_BITS = 1 << 27
 

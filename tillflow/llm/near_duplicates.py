@@ -7,9 +7,10 @@ similarity, which for texts without repeated shingles is the usual Jaccard simil
 
 Documents that agree in all slots of some band meet in a bucket. There the sketches propose the
 links of a maximum spanning forest, so a bucket gives fewer links than it has members. Proposed
-links are verified on the full texts, and linked documents form a class. Where a rejected link leaves
-its ends apart, the bucket proposes others, until no untested link could join two of its classes.
-Copies with the same words are put together before any of this.
+links are verified on the full texts, and linked documents form a part. Where a rejected link leaves
+its ends apart, the parts around it are compared text by text, all but the largest with every other
+one, so that no link between two parts is missed. Copies with the same words are put together before
+any of this.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
 from tillflow.llm.storage import written
-from tillflow.llm.textbytes import Words, gram_hashes, grams_within, mixed, text_slices
+from tillflow.llm.textbytes import Words, gram_hashes, grams_within, mixed, ranges, text_slices
 
 SHINGLE = 5
 #: 24 bands of 6 slots: texts of similarity 0.8 meet in a bucket with a probability of 0.999.
@@ -32,10 +33,14 @@ BANDS, ROWS = 24, 6
 SLOTS = BANDS * ROWS
 #: Four standard errors of a sketch's estimate; links that far below the limit are still verified.
 MARGIN = 0.13
-#: Larger buckets are compared in blocks of about this many members, each block with each other.
-BLOCK = 2048
-#: Further links that each document of such a bucket proposes at first, and the factor for every later round.
-WIDER = 8
+#: Members of a bucket whose sketches are compared in one task.
+BLOCK = 1 << 14
+#: Larger buckets are dealt again, by two further slots, this many times; each deal keeps two texts of similarity 0.8 together with a probability of 0.64.
+DEALS = 8
+#: Members that all blocks of a bucket share if even that leaves too many.
+PIVOTS = 32
+#: Words of the texts that one task compares with each other.
+BLOCK_WORDS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,33 +108,18 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(of, "doc_id long, copy long, n_words long, bands array<long>, sketch binary")
 
 
-def _forest(
-    ids: np.ndarray, part: np.ndarray, sketches: np.ndarray, rejected: list[list[int] | None], least: float, width: int
-) -> Iterator[tuple[int, int]]:
-    """Links of a maximum spanning forest of the parts of a bucket, by estimated similarity.
+def _forest(sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """Links of a maximum spanning forest of a bucket's members, by estimated similarity.
 
     Members that surely resemble the first one are linked to it at once. Then each part but the
-    largest links to its most similar outsider, until none has one of similarity `least`. Before
-    that, each member outside the largest part proposes its `width` most similar outsiders.
-    Rejected links are not proposed again.
+    largest links to its most similar outsider, until none has one of similarity `least`.
     """
-
-    def agree(i: int) -> np.ndarray:
-        similar = np.count_nonzero(sketches == sketches[i], axis=1) / sketches.shape[1]
-        if rejected[i]:
-            similar[np.isin(ids, rejected[i])] = -1.0
-        return similar
-
-    part = np.unique(part, return_inverse=True)[1]
-    for i in np.flatnonzero((part != part[0]) & (agree(0) >= 1 - (1 - least) / 3)).tolist():
-        if part[i] != part[0]:
-            yield i, 0
-            part[part == part[i]] = part[0]
-    part[part == np.argmax(np.bincount(part))] = -1
+    agree = lambda i: np.count_nonzero(sketches == sketches[i], axis=1) / sketches.shape[1]
+    part = np.arange(len(sketches))
+    sure = np.flatnonzero(agree(0) >= 1 - (1 - least) / 3)
+    yield from ((i, 0) for i in sure.tolist() if i)
+    part[sure] = -1
     near = {i: agree(i) for i in np.flatnonzero(part >= 0).tolist()}
-    for i, similar in near.items() if width else ():
-        outside = np.flatnonzero((part != part[i]) & (similar >= least))
-        yield from ((i, j) for j in outside[np.argsort(-similar[outside], kind="stable")[:width]].tolist())
     while near:
         best: dict[int, tuple[float, int, int]] = {}
         for i, similar in near.items():
@@ -147,8 +137,8 @@ def _forest(
         near = {i: similar for i, similar in near.items() if part[i] >= 0}
 
 
-def _propose(least: float, width: int):
-    """Links within each bucket of a partition sorted by bucket; `width` is 0 while nothing has been verified."""
+def _propose(least: float):
+    """Links within each bucket of a partition sorted by bucket."""
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -164,17 +154,13 @@ def _propose(least: float, width: int):
                 held, edges = [table.slice(int(edges[-2]))], edges[:-1]
             ids = table.column("doc_id").to_numpy()
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            parts = table.column("part").to_numpy() if width else ids
-            rejected = table.column("rejected").to_pylist() if width else [None] * len(ids)
             sizes, starts = np.diff(edges), edges[:-1]
-            pairs = starts[(sizes == 2) & (width == 0)]
+            pairs = starts[sizes == 2]
             alike = pairs[np.count_nonzero(sketches[pairs] == sketches[pairs + 1], axis=1) >= least * SLOTS]
             links = {(a, b) if a < b else (b, a) for a, b in zip(ids[alike].tolist(), ids[alike + 1].tolist(), strict=True)}
-            more = sizes > (1 if width else 2)
-            for start, size in zip(starts[more].tolist(), sizes[more].tolist(), strict=True):
-                at = slice(start, start + size)
-                own = ids[at]
-                found = _forest(own, parts[at], sketches[at], rejected[at], least, width)
+            for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
+                own = ids[start : start + size]
+                found = _forest(sketches[start : start + size], least)
                 links.update(tuple(sorted((int(own[i]), int(own[j])))) for i, j in found)
             a, b = zip(*links, strict=True) if links else ((), ())
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -182,39 +168,23 @@ def _propose(least: float, width: int):
     return of
 
 
-def _candidates(sketches: DataFrame, least: float, known: tuple[DataFrame, DataFrame, DataFrame] | None = None, width: int = 0) -> DataFrame:
-    """Links (a, b) between documents with different words that the sketches find similar.
-
-    `known` has the roots of the parts so far, all rejected links, and those whose buckets are
-    searched again.
-    """
+def _candidates(sketches: DataFrame, least: float, block: int) -> DataFrame:
+    """Links (a, b) between documents with different words that the sketches find similar."""
     firsts = sketches.groupBy("copy", "n_words").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    members = sketches.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("band"))
-    state = sketches.select("doc_id", "sketch")
-    if known:
-        roots, rejected, again = known
-        ends = [sketches.select(F.col("doc_id").alias(end), F.col("bands").alias(f"bands_{end}")) for end in "ab"]
-        common = again.join(ends[0], "a").join(ends[1], "b").select(F.explode(F.array_intersect("bands_a", "bands_b")).alias("band"))
-        members = members.join(common.distinct(), "band", "left_semi")
-        partners = rejected.union(rejected.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("rejected"))
-        state = (
-            state.join(roots.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-            .join(partners.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-            .select("doc_id", "sketch", F.coalesce("root", "doc_id").alias("part"), "rejected")
-        )
-    # The only link of two members has been tested in the first round.
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > (2 if known else 1))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    placed = (
-        members.join(shared, "band")
-        .select("doc_id", "band", own.alias("own"), other.alias("other"))
-        .select("doc_id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-    )
-    with_sketch = placed.join(state, "doc_id").select("bucket", *state.columns)
-    sorted_by_bucket = with_sketch.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
-    return sorted_by_bucket.mapInArrow(_propose(least, width), "a long, b long").distinct()
+    members = sketches.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
+    sized = lambda rows: rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(sized(members), "buckets")
+    small = members.join(shared.where(F.col("n") <= block), "bucket").select("doc_id", "bucket")
+
+    deals = F.explode(F.array(*[F.struct(F.lit(k).alias("deal"), F.substring("sketch", 1 + k * (SLOTS // DEALS), 2).alias("slots")) for k in range(DEALS)]))
+    large = members.join(shared.where(F.col("n") > block), "bucket").join(sketches.select("doc_id", "sketch"), "doc_id")
+    dealt = large.select("doc_id", "bucket", deals.alias("to")).select("doc_id", F.xxhash64("bucket", "to.deal", "to.slots").alias("bucket"))
+    blocks, chance = F.ceil(F.col("n") / block).cast("int"), F.xxhash64("doc_id", "bucket")
+    own = F.when(F.pmod(chance, F.col("n")) < PIVOTS, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64(chance), blocks).cast("int")))
+    dealt = dealt.join(sized(dealt), "bucket").select("doc_id", "bucket", F.explode(own).alias("block"))
+    placed = small.union(dealt.select("doc_id", F.xxhash64("bucket", "block").alias("bucket")))
+    with_sketch = placed.join(sketches.select("doc_id", "sketch"), "doc_id").select("bucket", "doc_id", "sketch")
+    return with_sketch.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(_propose(least), "a long, b long").distinct()
 
 
 def probability_jaccard(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray]) -> float:
@@ -252,46 +222,101 @@ def _verified(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     return links.join(first, "a").join(second, "b").select("a", "b", "text", "other").mapInArrow(of, "a long, b long")
 
 
-def _roots(sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(a, root) for the linked documents, as `components` gives it.
+def _between_parts(similarity: float):
+    """Links that join different parts among some texts: of the marked ones with all others."""
+
+    def of(group: pa.Table) -> pa.Table:
+        n, ids = group.num_rows, group["doc_id"].to_pylist()
+        owner, hashes, counts = shingles(Words(group["text"].combine_chunks()))
+        edges = np.searchsorted(owner, np.arange(n + 1))
+        share = counts / np.bincount(owner, counts, n)[owner]
+        once = np.bincount(owner, counts > 1, n) == 0
+        distinct = np.diff(edges)
+        order = np.argsort(hashes, kind="stable")
+        listed, found_in, listed_share = hashes[order], owner[order], share[order]
+        own = lambda i: (hashes[edges[i] : edges[i + 1]], counts[edges[i] : edges[i + 1]])
+        part = np.unique(group["part"].to_numpy(), return_inverse=True)[1]
+        links = []
+        for i in np.flatnonzero(group["marked"].to_numpy(zero_copy_only=False)).tolist():
+            at = slice(edges[i], edges[i + 1])
+            start = np.searchsorted(listed, hashes[at])
+            many = np.searchsorted(listed, hashes[at], side="right") - start
+            entry = ranges(start, many)
+            # Both are upper limits of the similarity; the second is exact for texts without repeated shingles.
+            most = np.bincount(found_in[entry], np.minimum(np.repeat(share[at], many), listed_share[entry]), n)
+            common = np.bincount(found_in[entry], minlength=n)
+            most = np.where(once & once[i], common / (distinct + distinct[i] - common), most)
+            for j in np.flatnonzero((most >= similarity - 1e-9) & (part != part[i])).tolist():
+                if part[j] != part[i] and probability_jaccard(own(i), own(j)) >= similarity:
+                    links.append((ids[i], ids[j]))
+                    part[part == part[j]] = part[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return of
+
 
-    A forest joins all that its bucket finds similar. So only a rejected link whose ends are still
-    apart can leave an untested one between two parts, and only in the buckets where both ends are.
+def _missed(apart: DataFrame, proposed: DataFrame, roots: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float, block_words: int) -> DataFrame:
+    """Further links between the parts of groups that proposed links hold together but verified ones do not.
+
+    The texts of a group are dealt to tasks in blocks: each block of all members meets each block of
+    those outside the largest part.
     """
-    links = rejected = known = None
-    width = 0
-    while True:
-        proposed = written(_candidates(sketches, similarity - MARGIN, known, width), "proposed-links")
-        if known and proposed.isEmpty():
-            return roots
-        verified = written(_verified(proposed, docs, similarity), "verified-links")
-        links = links.union(verified) if links else verified
-        roots = components(links)
-        of = [roots.select(F.col("a").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
-        apart = (
-            proposed.join(verified, ["a", "b"], "left_anti")
-            .join(of[0], "a", "left")
-            .join(of[1], "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-        )
-        again = written(apart.select("a", "b"), "rejected-links")
-        if again.isEmpty():
-            return roots
-        rejected = rejected.union(again) if rejected else again
-        known, width = (roots, rejected, again), width * WIDER or WIDER
-
-
-def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    groups = components(proposed)
+    members = groups.select(F.col("a").alias("doc_id"), F.col("root").alias("group"))
+    members = members.union(groups.select("root", "root").distinct())
+    open_groups = apart.select(F.col("a").alias("doc_id")).join(members, "doc_id").select("group").distinct()
+    members = (
+        members.join(open_groups, "group", "left_semi")
+        .join(roots.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+        .join(sketches.select("doc_id", "n_words").distinct(), "doc_id")
+        .select("group", "doc_id", F.coalesce("root", "doc_id").alias("part"), "n_words")
+    )
+    members = written(members, "split-groups")
+    parts = members.groupBy("group", "part").agg(F.sum("n_words").alias("n"))
+    sizes = parts.groupBy("group").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("largest"))
+    blocks = lambda words: F.greatest(F.lit(1), F.ceil(words / block_words)).cast("int")
+    sized = members.join(sizes.select("group", blocks(F.col("n")).alias("rows"), blocks(F.col("n") - F.col("largest.n")).alias("columns"), F.col("largest.part").alias("largest")), "group")
+    row, column = F.pmod(F.xxhash64("doc_id"), "rows").cast("int"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "columns").cast("int")
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    every = sized.select("group", "doc_id", "part", row.alias("row"), upto("columns").alias("column"), F.lit(False).alias("marked"))
+    outside = sized.where("part != largest").select("group", "doc_id", "part", upto("rows").alias("row"), column.alias("column"), F.lit(True).alias("marked"))
+    placed = written(every.union(outside), "compared-texts")
+    return placed.join(docs, "doc_id").groupBy("group", "row", "column").applyInArrow(_between_parts(similarity), "a long, b long")
+
+
+def _roots(sketches: DataFrame, docs: DataFrame, similarity: float, block: int, block_words: int) -> DataFrame:
+    """(a, root) for the linked documents, as `components` gives it."""
+    proposed = written(_candidates(sketches, similarity - MARGIN, block), "proposed-links")
+    verified = written(_verified(proposed, docs, similarity), "verified-links")
+    roots = components(verified)
+    of = [roots.select(F.col("a").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
+    apart = (
+        proposed.join(verified, ["a", "b"], "left_anti")
+        .join(of[0], "a", "left")
+        .join(of[1], "b", "left")
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+    )
+    apart = written(apart.select("a", "b"), "rejected-links")
+    if apart.isEmpty():
+        return roots
+    missed = written(_missed(apart, proposed, roots, sketches, docs, similarity, block_words), "missed-links")
+    return roots if missed.isEmpty() else components(roots.select("a", F.col("root").alias("b")).union(missed))
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = 0.8, block: int = BLOCK, block_words: int = BLOCK_WORDS) -> DataFrame:
     """doc_id and class_id (the smallest doc_id of its class) for each document.
 
     Documents are in one class if a chain of links joins them, each between texts of at least this
     similarity. Words are compared as in `Words`. A document without words (null, empty, only
     punctuation) is a class of its own. Rows repeated as a whole appear once; rows without doc_id
-    are left out; other columns are ignored.
+    are left out; other columns are ignored. Texts are compared whole, however long.
+
+    `block` members of a bucket and `block_words` words of texts are compared in one task.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = written(_sketches(docs), "sketches")
-    roots = _roots(sketches, docs, similarity)
+    roots = _roots(sketches, docs, similarity, block, block_words)
     firsts = sketches.groupBy("copy", "n_words").agg(F.min("doc_id").alias("first"))
     first_of = sketches.select("doc_id", "copy", "n_words").join(firsts, ["copy", "n_words"]).select("doc_id", "first")
     classes = first_of.join(roots.withColumnRenamed("a", "first"), "first", "left").select(
