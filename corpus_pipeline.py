@@ -1,15 +1,17 @@
 """Turns a folder of raw documents into packed training sequences, stage by stage.
 
-Each stage is a function of (spark, docs, folder) and returns the documents it keeps; its result is
-written before the next one starts, so a stopped run can go on from the last finished stage.
+Each stage is a function of (spark, docs, folder) and returns the documents it keeps, with all their
+columns. Its result is written before the next one starts, so no stage repeats the work of another.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillflow.llm.contamination import remove_passages
 from tillflow.llm.near_duplicates import duplicate_classes
@@ -19,6 +21,9 @@ from tillflow.llm.quality import judge_quality
 from tillflow.llm.storage import written
 from tillflow.sources.tables import read_table
 
+#: Words of a benchmark passage that may stay in a document which is otherwise clean: two windows of 13.
+LONGEST_PASSAGE = 26
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that meet the quality rules."""
@@ -26,23 +31,41 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near-duplicates the document with the smallest id."""
-    others = duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each class of near-duplicates the document with the smallest id, once.
+
+    A row without doc_id gets a temporary one below all others, made from its text. Of rows that
+    share an id the first in column order stays.
+    """
+    own_id = F.coalesce(F.col("doc_id"), F.xxhash64("text").bitwiseOR(F.lit(-(1 << 62))))
+    rows = docs.select(own_id.alias("id"), F.struct("*").alias("row"))
+    classes = duplicate_classes(rows.select(F.col("id").alias("doc_id"), "row.text"))
+    kept = rows.join(classes.where("doc_id != class_id").select(F.col("doc_id").alias("id")), "id", "left_anti")
+    repeated = written(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    first = kept.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
+    return kept.join(repeated, "id", "left_anti").union(first).select("row.*")
+
+
+@F.pandas_udf(StringType())
+def _whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without what a cut has left of a character."""
+    return texts.map(lambda raw: raw.decode("utf-8", "ignore"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 100 bytes and more that stand earlier in the corpus; empty ones go."""
-    # A cut can split a character; what is left of it is dropped.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(text)
-    cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters("kept"))
+    return _measured(cut.withColumn("text", text)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth repeats benchmark items."""
-    return remove_passages(docs, read_table(spark, folder, "benchmark"))
+    """Documents of which less than a twentieth repeats benchmark items, without passages of over LONGEST_PASSAGE words."""
+    return _measured(remove_passages(docs, read_table(spark, folder, "benchmark"), longest=LONGEST_PASSAGE))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
