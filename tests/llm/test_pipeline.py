@@ -52,8 +52,8 @@ def test_contaminated_documents_go_and_long_passages_are_cut(spark, folder):
 
 
 def test_whole_run(spark, folder):
-    sentence = "The {} of the {} is in a {}, and it was {} to us.\n"
-    texts = [(i, "".join(sentence.format(*prose(100 * i + k, 4).split()) for k in range(12))) for i in range(20)]
+    sentence = "The {} of {} and {} was {}.\n"
+    texts = [(i, "".join(sentence.format(*prose(100 * i + k, 4).split()) for k in range(15))) for i in range(20)]
     frame(spark, [*texts, (50, texts[3][1]), (51, "junk")]).write.parquet(f"{folder}/documents.parquet")
     pieces = pipeline.run(spark, folder).collect()
     assert {p.doc_id for p in pieces} == set(range(20))
