@@ -1,5 +1,6 @@
 """The incremental job equals the batch result, also after a stop in mid-batch."""
 
+import os
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -115,3 +116,16 @@ def test_two_streams_share_a_store_and_a_moved_customer_keeps_one_row(spark, scr
     months = second.store.customer_monthly().collect()
     assert len({(r.customer_id, r.sales_date_month) for r in months}) == len(months)
     assert sum(r.total_sales or 0 for r in months) == sold.agg(F.sum("total_cost")).first()[0]
+
+
+def test_renewed_checkpoint_neither_loses_nor_doubles_sales(spark, scratch):
+    path = scratch + "/arrivals"
+    _arrivals(spark, path, 0)
+    _arrivals(spark, path, 1)
+    expected = _expected(spark)
+    for attempt, files_per_batch in enumerate((None, 1)):
+        job = _job(spark, scratch)
+        job.run_available(arrivals_from_table(spark, path, files_per_batch))
+        assert sorted(tuple(r) for r in closed_fact(job.store).select(*ENRICHED_COLUMNS).collect()) == expected
+        # The checkpoint is lost, and a new one is made at the same place.
+        os.rename(job.checkpoint, f"{job.checkpoint}-lost-{attempt}")

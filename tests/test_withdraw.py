@@ -38,3 +38,23 @@ def test_each_file_can_be_withdrawn(spark, scratch):
         assert _marts(store) == expected != before
         assert not withdraw_file(store, dims, gone, RUN + timedelta(days=2)) and _marts(store) == expected
         assert _run(spark, f"{scratch}/{i}", golden.OBJECTS, RUN + timedelta(days=3))[1].nothing_to_do
+
+
+def test_withdrawing_the_only_file_of_a_run_publishes_an_empty_version(spark, scratch):
+    first = sorted(golden.OBJECTS)[0]
+    store, job = _run(spark, scratch, {first: golden.OBJECTS[first]})
+    assert store.snapshot("customer_detail_mart").count() > 0
+    assert withdraw_file(store, golden.dimensions(spark), first, RUN + timedelta(days=1))
+    assert store.snapshot("customer_detail_mart").count() == store.snapshot("sales_team_detail_mart").count() == 0
+    assert store.snapshot("customer_detail_mart", job.version).count() > 0
+    assert [r.customer_detail_mart_rows > 0 for r in store.versions().orderBy("version").collect()] == [True, False]
+
+
+def test_two_runs_of_one_time_keep_their_versions_apart(spark, scratch):
+    first, second = sorted(golden.OBJECTS)[:2]
+    store, early = _run(spark, scratch, {first: golden.OBJECTS[first]})
+    sold = store.snapshot("customer_detail_mart").count()
+    _, late = _run(spark, scratch, {location: golden.OBJECTS[location] for location in (first, second)})
+    assert late.version == early.version + 1
+    assert store.snapshot("customer_detail_mart", early.version).count() == sold
+    assert store.snapshot("customer_detail_mart").count() == late.run_fact.count()

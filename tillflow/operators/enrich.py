@@ -119,6 +119,36 @@ def enrich_sales(
     return joined.select(*carry, *ENRICHED_COLUMNS)
 
 
+def renew_details(
+    enriched: DataFrame,
+    shoppers: DataFrame,
+    shops: DataFrame,
+    sales_team: DataFrame,
+    hot_customers: DataFrame | None = None,
+) -> DataFrame:
+    """Enriched sales with the present details of their customer, store and salesperson.
+
+    No sale is dropped: whoever is missing from a dimension keeps the details stored with the sale.
+    ``hot_customers`` as in ``enrich_sales``.
+    """
+    for key, dimension in (
+        ("store_id", store_dimension(shops)),
+        ("sales_person_id", sales_person_dimension(sales_team)),
+        ("customer_id", customer_dimension(shoppers)),
+    ):
+        details = [name for name in dimension.columns if name != key]
+        present = dimension.select(key, F.struct(*details).alias("present"))
+        if key == "customer_id":
+            enriched = _with_customers(enriched, present, hot_customers, "left")
+        else:
+            enriched = enriched.join(present, key, "left")
+        known = F.col("present").isNotNull()
+        enriched = enriched.withColumns(
+            {name: F.when(known, F.col(f"present.{name}")).otherwise(F.col(name)) for name in details}
+        ).drop("present")
+    return enriched
+
+
 def orphan_sales(
     sales: DataFrame,
     shoppers: DataFrame,

@@ -12,7 +12,8 @@ Steps, in order (each is a method, so a caller can also run them one by one):
    row is read.
 4. ``load``: read, type and enrich the sales of the accepted files; the
    typed rows are written first (staging), the enriched rows go to the fact
-   table partitioned by month and run.  With ``strict=True`` the first value
+   table partitioned by month and run, and sales that a dimension does not
+   know are kept aside for a later refresh.  With ``strict=True`` the first value
    that does not parse fails the run before anything is published; its
    files stay open in the ledger and the next run retries them.
 5. ``publish``: write both detail marts under one new version.
@@ -48,7 +49,7 @@ from tillflow.plans.ingest import ingest
 from tillflow.plans.store import CLOSE_PHASE, OPEN_PHASE, SalesStore
 from tillflow.plans.workspace import new_work_dir
 from tillflow.schema import ENRICHED_COLUMNS, TOTAL
-from tillflow.sinks.files import publish_snapshot, version_of
+from tillflow.sinks.files import version_of
 from tillflow.sources.landing import LandingArea
 
 DONE = "done"
@@ -185,6 +186,8 @@ class SalesBatchJob:
             list(enriched.schema.fields) + [T.StructField("run_id", T.StringType(), True)]
         )
         self.store.write_fact(enriched, self.run_id)
+        unmatched = eo.orphan_sales(self.staged, shoppers, self.dims.shops, self.dims.sales_team, hot)
+        self.store.write_unmatched(unmatched, self.run_id)
         self.run_fact = self.store.fact(self.fact_schema).where(F.col("run_id") == self.run_id)
         if self.dims.products is not None:
             self.products_read = self.dims.products.count()
@@ -207,7 +210,7 @@ class SalesBatchJob:
             "customer_detail_mart": mo.customer_detail_mart(enriched),
             "sales_team_detail_mart": mo.sales_team_detail_mart(enriched),
         }
-        self.version = publish_snapshot(marts, self.store.path("marts"), self.run_time, self.run_id)
+        self.version = self.store.publish(marts, self.run_time, self.run_id)
         return self
 
     # 6 --------------------------------------------------------------------

@@ -10,6 +10,9 @@
   and ``run_id``; monthly rebuilds read only the touched months of closed
   runs (partition pruning), and a retried run replaces its own partitions.
 * ``marts/<name>/version=<v>/run_id=<r>``: detail marts published per run.
+* ``versions/run_id=<r>``: each published version with its row counts, empty ones included.
+* ``unmatched/run_id=<r>``: typed sales whose customer, store or salesperson was unknown to the run.
+* ``refreshes/run_id=<r>``: closed runs that took no file but renewed people's and stores' details.
 * ``customer_monthly`` / ``sales_team_monthly``: summary marts partitioned
   by month and run; a month is read as the last closed run left it.
 * ``incentive_payments/run_id=<r>``: what each settlement of incentives paid.
@@ -27,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.schema import CLOSED, LEDGER_COLUMNS, LEDGER_SCHEMA, TOTAL
-from tillflow.sinks.files import write_partitioned
+from tillflow.schema import CLOSED, ENRICHED_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, SALE_KEEP_COLUMNS, SALES_TYPES, TOTAL
+from tillflow.sinks.files import publish_snapshot, version_of, version_path, write_partitioned
 
 SEED = "seed"
 OPEN_PHASE = "open"
@@ -50,6 +53,35 @@ QUARANTINE_SCHEMA = T.StructType(
 
 WITHDRAWN_SCHEMA = T.StructType([T.StructField("file_location", T.StringType(), True), _PARTITION[0]])
 
+#: Detail marts that every version has.
+DETAIL_MARTS = ("customer_detail_mart", "sales_team_detail_mart")
+
+VERSION_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType(), True), T.StructField("run_time", T.TimestampType(), True)]
+    + [T.StructField(f"{mart}_rows", T.LongType(), True) for mart in DETAIL_MARTS]
+    + [_PARTITION[0]]
+)
+
+UNMATCHED_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType(), True), T.StructField("file_location", T.StringType(), True)]
+    + [T.StructField(name, SALES_TYPES[name], True) for name in SALE_KEEP_COLUMNS]
+    + [_PARTITION[0]]
+)
+
+#: The stored fact before any sale is in it.
+FACT_SCHEMA = T.StructType(
+    list(UNMATCHED_SCHEMA.fields[:-1])
+    + [
+        T.StructField(name, {"manager_id": T.LongType(), "joining_date": T.DateType()}.get(name, T.StringType()), True)
+        for name in ENRICHED_COLUMNS[len(SALE_KEEP_COLUMNS) :]
+    ]
+)
+
+#: ``id`` gives a refresh its place among the ledger's ids, ``state`` tells whether the dimensions have changed since.
+REFRESH_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType(), True), T.StructField("state", T.StringType(), True), _PARTITION[0]]
+)
+
 CUSTOMER_MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),
@@ -78,12 +110,13 @@ INCENTIVE_PAYMENT_SCHEMA = T.StructType(
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None, expected: T.StructType | None = None) -> DataFrame:
+    """The table at ``path``, or an empty one of that schema; without ``schema``, as stored or else as ``expected``."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema or expected)
         raise
 
 
@@ -111,21 +144,75 @@ class SalesStore:
         tagged = rows.select(*LEDGER_COLUMNS).withColumn("run_id", F.lit(run_id)).withColumn("phase", F.lit(phase))
         write_partitioned(tagged, self.path("ledger"), ["run_id", "phase"])
 
+    def closings(self) -> DataFrame:
+        """Each closed run with the last id its closing took; ids grow with every close."""
+        closed = self.ledger().where((F.col("phase") == CLOSE_PHASE) & (F.col("status") == CLOSED))
+        closed = closed.select("run_id", "id").union(self.refreshes().select("run_id", "id"))
+        return closed.groupBy("run_id").agg(F.max("id").alias("closed_id"))
+
     def closed_runs(self) -> DataFrame:
-        """Run ids whose files this store has closed."""
-        return (
-            self.ledger()
-            .where((F.col("phase") == CLOSE_PHASE) & (F.col("status") == CLOSED))
-            .select("run_id")
-            .distinct()
-        )
+        """Ids of the runs whose output counts."""
+        return self.closings().select("run_id")
+
+    def taken_ids(self) -> DataFrame:
+        """The ids that ledger rows and refreshes have, in ``id``."""
+        return self.ledger().select("id").union(self.refreshes().select("id"))
+
+    # published versions -----------------------------------------------------
+    def versions(self) -> DataFrame:
+        """Every version that closed runs have published: number, run time and row counts."""
+        return _read_or_empty(self.spark, self.path("versions"), VERSION_SCHEMA).join(self.closed_runs(), "run_id", "left_semi")
+
+    def publish(self, marts: dict[str, DataFrame], run_time: datetime, run_id: str) -> int:
+        """Write the detail marts as a new version and record it; readers see it once the run is closed.
+
+        A version is named by its run time. Where a closed run of the same second has that number,
+        the next free one is taken, so no version ever holds two runs.
+        """
+        first = version_of(run_time)
+        last = self.versions().where(F.col("version").between(first, first + 999)).agg(F.max("version")).first()[0]
+        version = first if last is None else last + 1
+        publish_snapshot(marts, self.path("marts"), run_time, run_id, version)
+        rows = [self._published(mart, version, run_id).count() for mart in DETAIL_MARTS]
+        record = self.spark.createDataFrame([(version, run_time, *rows, run_id)], VERSION_SCHEMA)
+        write_partitioned(record, self.path("versions"), ["run_id"])
+        return version
+
+    def _published(self, mart: str, version: int, run_id: str) -> DataFrame:
+        return self.spark.read.parquet(f"{version_path(self.path('marts'), mart, version)}/run_id={run_id}")
 
     def snapshot(self, mart: str, version: int | None = None) -> DataFrame:
-        """A published detail mart from closed runs: one version, or else the latest."""
-        closed = self.spark.read.parquet(self.path(f"marts/{mart}")).join(self.closed_runs(), "run_id", "left_semi")
-        if version is None:
-            version = closed.agg(F.max("version")).first()[0]
-        return closed.where(F.col("version") == F.lit(version)).drop("run_id")
+        """A detail mart as a closed run published it: one version, or else the latest, even if that is empty."""
+        found = self.versions()
+        if version is not None:
+            found = found.where(F.col("version") == version)
+        latest = found.orderBy(F.desc("version")).first()
+        if latest is None:
+            return self.spark.read.parquet(self.path(f"marts/{mart}")).drop("run_id").limit(0)
+        return self._published(mart, latest.version, latest.run_id).withColumn("version", F.lit(latest.version))
+
+    # refreshes ------------------------------------------------------------------
+    def refreshes(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.path("refreshes"), REFRESH_SCHEMA)
+
+    def close_refresh(self, refresh_id: int, state: str, run_id: str) -> None:
+        record = self.spark.createDataFrame([(refresh_id, state, run_id)], REFRESH_SCHEMA)
+        write_partitioned(record, self.path("refreshes"), ["run_id"])
+
+    def write_unmatched(self, sales: DataFrame, run_id: str) -> None:
+        columns = [name for name in UNMATCHED_SCHEMA.names if name != "run_id"]
+        write_partitioned(sales.select(*columns).withColumn("run_id", F.lit(run_id)), self.path("unmatched"), ["run_id"])
+
+    def unmatched(self) -> DataFrame:
+        """Sales of closed runs still without a customer, store or salesperson, but for withdrawn files.
+
+        A refresh writes anew what it could not match, so rows of runs closed before it no longer count.
+        """
+        last = self.refreshes().agg(F.max("id")).first()[0] or 0
+        runs = self.closings().where(F.col("closed_id") >= last)
+        withdrawn = self.withdrawn().join(self.closed_runs(), "run_id", "left_semi").select("file_location")
+        rows = _read_or_empty(self.spark, self.path("unmatched"), UNMATCHED_SCHEMA)
+        return rows.join(runs, "run_id", "left_semi").join(withdrawn, "file_location", "left_anti")
 
     # quarantine -----------------------------------------------------------
     def quarantine(self) -> DataFrame:
@@ -183,7 +270,7 @@ class SalesStore:
     def fact_schema(self) -> T.StructType:
         """The columns of the stored fact; months are text, though they look like dates."""
         partitions = [T.StructField(name, T.StringType(), True) for name in ("sales_month", "run_id")]
-        stored = self.spark.read.parquet(self.path("fact")).schema
+        stored = _read_or_empty(self.spark, self.path("fact"), None, FACT_SCHEMA).schema
         return T.StructType([f for f in stored if f.name not in ("sales_month", "run_id")] + partitions)
 
     def incentive_payments(self) -> DataFrame:
@@ -211,12 +298,10 @@ class SalesStore:
     def _monthly(self, mart: str, schema: T.StructType, month: str) -> DataFrame:
         """Each month as the last closed run that rebuilt it left it (ledger ids grow with every close)."""
         df = _read_or_empty(self.spark, self.path(mart), T.StructType([*schema.fields, _PARTITION[0]]))
-        closed = self.ledger().where((F.col("phase") == CLOSE_PHASE) & (F.col("status") == CLOSED))
-        closed = closed.groupBy("run_id").agg(F.max("id").alias("closed_id"))
         last = (
             df.select("run_id", F.col(month).alias("month"))
             .distinct()
-            .join(closed, "run_id")
+            .join(self.closings(), "run_id")
             .groupBy("month")
             .agg(F.max_by("run_id", "closed_id").alias("last_run"))
         )

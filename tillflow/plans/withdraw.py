@@ -19,7 +19,6 @@ from tillflow.operators import marts as mo
 from tillflow.plans.batch import Dimensions, build_monthly, run_id_of
 from tillflow.plans.store import CLOSE_PHASE, SalesStore
 from tillflow.schema import CLOSED, ENRICHED_COLUMNS
-from tillflow.sinks.files import publish_snapshot
 
 
 def withdraw_file(
@@ -56,7 +55,7 @@ def withdraw_file(
         "customer_detail_mart": mo.customer_detail_mart(others),
         "sales_team_detail_mart": mo.sales_team_detail_mart(others),
     }
-    publish_snapshot(marts, store.path("marts"), run_time, run_id)
-    closed = lo.close_rows(taken.select("file_name", "file_location"), store.ledger(), run_time, run_time)
+    store.publish(marts, run_time, run_id)
+    closed = lo.close_rows(taken.select("file_name", "file_location"), store.taken_ids(), run_time, run_time)
     store.write_ledger(closed, run_id, CLOSE_PHASE)
     return True

@@ -55,8 +55,10 @@ def version_path(root: str, mart: str, version: int) -> str:
     return f"{root.rstrip('/')}/{mart}/version={version}"
 
 
-def publish_snapshot(marts: Mapping[str, DataFrame], root: str, run_time: datetime, run_id: str | None = None) -> int:
-    """Write every mart under ``<root>/<mart>/version=<v>``, one ``v`` per run time.
+def publish_snapshot(
+    marts: Mapping[str, DataFrame], root: str, run_time: datetime, run_id: str | None = None, version: int | None = None
+) -> int:
+    """Write every mart under ``<root>/<mart>/version=<v>``; ``v`` is that of the run time unless given.
 
     With ``run_id``, each attempt writes to a ``run_id=<r>`` folder of its own
     inside the version, so a stopped attempt does not block the next one.
@@ -64,7 +66,7 @@ def publish_snapshot(marts: Mapping[str, DataFrame], root: str, run_time: dateti
     An existing version is never overwritten: publishing it again fails.
     Older versions stay.
     """
-    version = version_of(run_time)
+    version = version_of(run_time) if version is None else version
     for name, df in marts.items():
         path = version_path(root, name, version)
         df.write.mode("errorifexists").parquet(f"{path}/run_id={run_id}" if run_id else path)

@@ -11,14 +11,14 @@ table, optionally the monthly customer mart for the months the batch
 touches, and ledger close.
 
 Every table a batch writes is partitioned by a run id derived from the batch
-id and written with dynamic partition overwrite, so a batch that Spark
+id and the stream's own id, and written with dynamic partition overwrite, so a batch that Spark
 replays after a failure replaces its own partial output instead of adding
 to it.  Readers of the fact table use only closed runs.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -91,9 +91,17 @@ def arrivals_from_table(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def run_id_of_batch(batch_id: int, checkpoint: str) -> str:
-    """The same for a replayed batch, and different for batches of streams with other checkpoints."""
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark made and stored in the checkpoint when the stream first started there.
+
+    A restarted stream keeps it. One that starts over with a new checkpoint has another, even in the
+    same folder.
+    """
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def run_id_of_batch(batch_id: int, stream: str) -> str:
+    """The same for a replayed batch, and different for the batches of other streams."""
     return f"b{batch_id:010d}-{stream}"
 
 
@@ -125,7 +133,7 @@ class IncrementalSalesJob:
 
     def process_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        run_id = run_id_of_batch(batch_id, self.checkpoint)
+        run_id = run_id_of_batch(batch_id, stream_id(spark, self.checkpoint))
         run_time = self._run_time()
         keep_cols = ["file_id", "file_location", "file_name", "modified_at"]
         keep_cols += ["length"] if "length" in arrivals.columns else []
@@ -165,6 +173,8 @@ class IncrementalSalesJob:
             carry=("file_id", "file_location"), hot_customers=hot,
         ).withColumn("sales_month", month_key(F.col("sales_date")))
         self.store.write_fact(enriched, run_id)
+        unmatched = eo.orphan_sales(staged, shoppers, self.dims.shops, self.dims.sales_team, hot)
+        self.store.write_unmatched(unmatched, run_id)
 
         if self.monthly:
             self.fact_schema = enriched.withColumn("run_id", F.lit(run_id)).schema
