@@ -4,9 +4,9 @@ Each word opens one window: itself and the three words after it, padded where it
 Only these longest windows are counted. A ROLLUP over their four columns then sums them into the
 counts of all shorter phrases, since a phrase occurs wherever a window starts with it.
 
-Most windows of a large corpus are unique. A phrase is never more frequent than a pair of words in
-it, so windows also end where the next pair is rare. A bitmap of fixed size knows the frequent
-pairs; a rare pair that it takes for a frequent one costs a longer window, never a wrong count.
+Most windows of a large corpus are unique. A phrase is never more frequent than the words, pairs and
+triples in it, so windows also end before a rare one. Bitmaps of fixed size know the frequent ones;
+a rare one that they take for frequent costs a longer window, never a wrong count.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from tillflow.llm.textbytes import flat_bytes, mixed, run_hashes, text_slices
 
 LONGEST = 4
 #: Bytes of text whose windows are counted together before they are shuffled.
-SLICE = 4 << 20
-#: Size of the bitmap of frequent pairs: 16 MB.
-PAIR_BITS = 1 << 27
+SLICE = 2 << 20
+#: Size of a bitmap of frequent words, pairs or triples: 8 MB.
+BITS = 1 << 26
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -59,9 +59,21 @@ class _Pieces:
         own = run_hashes(lang_raw, lang_at[:-1], np.diff(lang_at))
         self.hashes = mixed(run_hashes(self.raw, starts, self.lengths) ^ (own[self.lang] * _STEP))
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each word and the next one, and whether both are in one piece."""
-        return mixed(self.hashes[:-1] * _STEP + self.hashes[1:]), self.piece[:-1] == self.piece[1:]
+    def grams(self, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For n = 1 and on: a hash of the n words from each word on, and whether they may be a frequent phrase.
+
+        One n more than there are bitmaps, at most LONGEST.
+        """
+        keys, frequent = self.hashes, np.ones(len(self.hashes), bool)
+        for n in range(1, LONGEST + 1):
+            if n <= len(bitmaps):
+                bits = keys % np.uint64(BITS)
+                frequent &= (bitmaps[n - 1][bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            yield keys, frequent
+            if n > len(bitmaps):
+                return
+            keys = mixed(keys[:-1] * _STEP + self.hashes[n:])
+            frequent = frequent[:-1] & frequent[1:] & (self.piece[:-n] == self.piece[n:])
 
     def strings(self) -> pa.Array:
         ends = np.append(0, np.cumsum(self.lengths))
@@ -69,27 +81,28 @@ class _Pieces:
         return pa.Array.from_buffers(pa.large_utf8(), len(self.lengths), buffers)
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which every pair of neighbouring words with `least` occurrences has its bit set."""
+def _next_bitmap(docs: DataFrame, least: int, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """A bitmap with a bit for every phrase that has `least` occurrences and one word more than those of the last bitmap."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SLICE):
-            hashes, together = _Pieces(batch).pairs()
-            pairs, counts = np.unique(hashes[together], return_counts=True)
-            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+            *_, (keys, frequent) = _Pieces(batch).grams(shared.value)
+            phrases, counts = np.unique(keys[frequent], return_counts=True)
+            yield pa.record_batch([pa.array(phrases.view(np.int64)), pa.array(counts)], names=["phrase", "n"])
 
-    counted = docs.mapInArrow(of, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.pmod("pair", F.lit(PAIR_BITS)) + 1
+    counted = docs.mapInArrow(of, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.col("phrase").bitwiseAND(F.lit(BITS - 1)) + 1
     blocks = counted.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bitmap = np.zeros((PAIR_BITS // 32768, 4096), np.uint8)
-    for block, bits in blocks.collect():  # 16 MB at most
+    bitmap = np.zeros((BITS // 32768, 4096), np.uint8)
+    for block, bits in blocks.collect():  # 8 MB at most
         bitmap[block - 1] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
-def _windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+def _windows(docs: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
     """lang, w1 to w4 (null where padded) and n: the windows of each slice of text, counted."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SLICE):
@@ -97,14 +110,11 @@ def _windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
             total = len(words.hashes)
             if not total:
                 continue
-            pairs, goes_on = words.pairs()
-            bits = pairs % np.uint64(PAIR_BITS)
-            goes_on &= (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
             length, key = np.ones(total, np.int64), words.hashes.copy()
-            for k in range(1, LONGEST):
-                more = np.flatnonzero((length[: total - k] == k) & goes_on[k - 1 :])
-                length[more] += 1
-                key[more] = mixed(key[more] * _STEP + words.hashes[more + k])
+            for n, (keys, frequent) in enumerate(words.grams(shared.value), 1):
+                if n > 1:
+                    at = np.flatnonzero(frequent)
+                    length[at], key[at] = n, keys[at]
             _, first, counts = np.unique(key, return_index=True, return_counts=True)
             strings = words.strings()
             columns = [words.langs.take(pa.array(words.lang[first]))]
@@ -121,7 +131,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     A row with no words holds the number of all words of its language, however few.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    windows = written(_windows(docs, _frequent_pairs(docs, least)).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")), "windows")
+    bitmaps: list[np.ndarray] = []
+    while len(bitmaps) < LONGEST - 1:
+        bitmaps.append(_next_bitmap(docs, least, bitmaps))
+    windows = written(_windows(docs, bitmaps).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")), "windows")
     rolled = windows.rollup("lang", *_WORDS).agg(F.grouping_id().alias("rolled"), F.sum("n").alias("f"))
     # Rolling up k columns sets the lowest k bits; shorter windows have a null that was not rolled up.
     kept = LONGEST - F.bit_count("rolled")
