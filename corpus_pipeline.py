@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillflow.llm.contamination import remove_passages
 from tillflow.llm.near_duplicates import duplicate_classes
@@ -45,16 +43,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return kept.join(repeated, "id", "left_anti").union(first).select("row.*")
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(texts: pd.Series) -> pd.Series:
-    """UTF-8 bytes as text, without what a cut has left of a character."""
-    return texts.map(lambda raw: raw.decode("utf-8", "ignore"))
+def _whole_characters(raw: Column) -> Column:
+    """UTF-8 bytes as text, without what a cut has left of a character. Each byte stands for a Latin-1 character here."""
+    broken = r"([\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+    return F.encode(F.regexp_replace(F.decode(raw, "ISO-8859-1"), broken, "$1"), "ISO-8859-1").cast("string")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 100 bytes and more that stand earlier in the corpus; empty ones go."""
     cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters("kept"))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters(F.col("kept")))
     return _measured(cut.withColumn("text", text)).select(docs.columns)
 
 
