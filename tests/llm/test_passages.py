@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillflow.llm.passages import remove_repeats
+from tillflow.llm.passages import _compare_strings, anchored_runs, remove_repeats
 
 
 def by_hand(docs, length):
@@ -47,3 +49,24 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = sorted((r.anchor or 0, r.n_removed, bytes(r.kept)) for r in remove_repeats(docs).collect())
     assert rows == [(0, 0, b"b" * 50), (1, 0, b"a" * 300)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_common_phrase_does_not_tie_unrelated_texts_together():
+    rng = random.Random(1)
+    noise = lambda: bytes(rng.randrange(97, 123) for _ in range(150))
+    phrase = b"of the United States "
+    texts = [noise() + phrase + noise() for _ in range(500)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    _, _, anchors = anchored_runs(np.frombuffer(b"".join(texts), np.uint8), offsets, 100)
+    assert len(set(anchors.tolist())) == len(anchors)
+
+
+def test_strings_of_a_common_anchor_leave_in_small_batches():
+    rng = random.Random(2)
+    bodies = [bytes(rng.randrange(256) for _ in range(180)) for _ in range(2000)]
+    n = len(bodies)
+    columns = [pa.array([7] * n), pa.array(range(n)), pa.array([0] * n, pa.int32()), pa.array(bodies, pa.binary())]
+    batches = list(_compare_strings(100, 40)([pa.record_batch(columns, names=["anchor", "doc_id", "start", "body"])]))
+    texts = [sum(map(len, batch.column("texts").drop_null().to_pylist())) for batch in batches]
+    assert sum(texts) == n * 81 * 100
+    assert max(texts) < 6_000_000

@@ -28,18 +28,29 @@ from pyspark.sql import functions as F
 from tillflow.llm.storage import written
 from tillflow.llm.textbytes import flat_bytes, mixed, ranges, run_hashes, text_slices
 
-#: Bytes of an anchor.
-ANCHOR = 16
+#: Strings must be at least this long.
+SHORTEST = 32
+
+#: Strings that travel in one Arrow batch, and runs to compare for each part of the strings that meet across buckets.
+STRINGS_AT_ONCE, RUNS_PER_PART = 50_000, 10_000
 
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0xD1342543DE82EF95
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def _anchor_hashes(raw: np.ndarray) -> np.ndarray:
-    """A hash of the ANCHOR bytes from each position on, doubling the length at each step."""
+def anchor_bytes(length: int) -> int:
+    """Bytes of an anchor: the largest power of two up to half of `length`.
+
+    Short anchors are common phrases, which ever more unrelated texts share as a corpus grows.
+    """
+    return 1 << (length.bit_length() - 2)
+
+
+def _anchor_hashes(raw: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` bytes from each position on, doubling the length at each step."""
     out, width = _BYTE[raw], 1
-    while width < ANCHOR:
+    while width < size:
         out = out[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + out[width:]
         width *= 2
     return mixed(out)
@@ -60,9 +71,10 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     starts = ranges(offsets[:-1], strings)
     if not len(starts):
         return starts, starts, np.zeros(0, np.uint64)
-    hashes = _anchor_hashes(raw)
+    size = anchor_bytes(length)
+    hashes = _anchor_hashes(raw, size)
     # The leftmost smallest hash: its upper half decides, then the position in the lower half.
-    places = _smallest((hashes & _HIGH) | np.arange(len(hashes), dtype=np.uint64), length - ANCHOR + 1)
+    places = _smallest((hashes & _HIGH) | np.arange(len(hashes), dtype=np.uint64), length - size + 1)
     anchors = (places[starts] & ~_HIGH).astype(np.int64)
     opens = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(starts) != 1)))
     return starts[opens], np.diff(np.append(opens, len(starts))), hashes[anchors[opens]]
@@ -194,12 +206,15 @@ def _compare_strings(length: int, parts: int):
             part = run_hashes(raw, at[alone], np.full(len(alone), length)) % np.uint64(parts)
             alone, part = alone[np.argsort(part, kind="stable")], np.sort(part)
             edges = np.append(np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)]), len(part))
-            groups = [alone[i:j] for i, j in zip(edges[:-1], edges[1:], strict=True)]
-            texts = [raw[ranges(at[group], np.full(len(group), length))].tobytes() for group in groups]
-            ids, starts = ([values[group].tobytes() for group in groups] for values in (doc_id[run], place.astype(np.int64)))
-            packed = [pa.array(part[edges[:-1]].astype(np.int32)), *(pa.array(column, pa.binary()) for column in (ids, starts, texts))]
-            nothing = [pa.nulls(len(groups), kind) for kind in (pa.int64(), pa.int32(), pa.int32())]
-            yield pa.record_batch([*nothing, *packed], names=[*PLACES, *PACKED])
+            # A few parts at a time: a common anchor can make a hundred times the size of its runs.
+            stops = np.flatnonzero(np.diff(edges[1:] // STRINGS_AT_ONCE)) + 1
+            for first, last in zip([0, *stops], [*stops, len(edges) - 1], strict=True):
+                groups = [alone[i:j] for i, j in zip(edges[first:last], edges[first + 1 : last + 1], strict=True)]
+                texts = [raw[ranges(at[group], np.full(len(group), length))].tobytes() for group in groups]
+                ids, starts = ([values[group].tobytes() for group in groups] for values in (doc_id[run], place.astype(np.int64)))
+                packed = [pa.array(part[edges[first:last]].astype(np.int32)), *(pa.array(column, pa.binary()) for column in (ids, starts, texts))]
+                nothing = [pa.nulls(len(groups), kind) for kind in (pa.int64(), pa.int32(), pa.int32())]
+                yield pa.record_batch([*nothing, *packed], names=[*PLACES, *PACKED])
 
     return of
 
@@ -231,8 +246,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     runs = _runs(docs, length).repartitionByRange(*keys).sortWithinPartitions(*keys)
     compared = written(runs.mapInArrow(_compare_runs, f"{RUNS}, repeats boolean"), "repeated-runs")
     keys.remove("body")
-    edges = _with_text(compared.where("not repeats"), docs, length).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_runs = compared.where("not repeats")
+    edges = _with_text(open_runs, docs, length).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), open_runs.count() // RUNS_PER_PART)
     strings = written(edges.mapInArrow(_compare_strings(length, parts), f"{PLACE_TYPES}, {PACKED_TYPES}"), "repeated-strings")
     across = strings.where("part is not null").groupBy("part").applyInArrow(_compare_across(length), PLACE_TYPES)
     found = compared.where("repeats").select(*PLACES).union(strings.where("part is null").select(*PLACES))
@@ -248,8 +264,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     the same result. A row without doc_id is kept whole and compared with nothing. Input columns
     named like a result are replaced.
     """
-    if length < 2 * ANCHOR:
-        raise ValueError(f"length must be at least {2 * ANCHOR}")
+    if length < SHORTEST:
+        raise ValueError(f"length must be at least {SHORTEST}")
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*results, "spans")
     names = docs.columns
