@@ -120,6 +120,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None,
         raise
 
 
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows whose ``run_id`` is in ``runs``.
+
+    Runs are few and each holds many rows. Joined by a shuffle, all rows of a run would meet in one
+    task, so the list of runs goes to the rows instead.
+    """
+    return rows.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+
+
+def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of other files than ``files`` (``file_location``), a short list that goes to the rows like that of runs."""
+    return rows.join(F.broadcast(files.select("file_location")), "file_location", "left_anti")
+
+
 @dataclass(frozen=True)
 class SalesStore:
     spark: SparkSession
@@ -161,7 +175,7 @@ class SalesStore:
     # published versions -----------------------------------------------------
     def versions(self) -> DataFrame:
         """Every version that closed runs have published: number, run time and row counts."""
-        return _read_or_empty(self.spark, self.path("versions"), VERSION_SCHEMA).join(self.closed_runs(), "run_id", "left_semi")
+        return of_runs(_read_or_empty(self.spark, self.path("versions"), VERSION_SCHEMA), self.closed_runs())
 
     def publish(self, marts: dict[str, DataFrame], run_time: datetime, run_id: str) -> int:
         """Write the detail marts as a new version and record it; readers see it once the run is closed.
@@ -210,9 +224,8 @@ class SalesStore:
         """
         last = self.refreshes().agg(F.max("id")).first()[0] or 0
         runs = self.closings().where(F.col("closed_id") >= last)
-        withdrawn = self.withdrawn().join(self.closed_runs(), "run_id", "left_semi").select("file_location")
         rows = _read_or_empty(self.spark, self.path("unmatched"), UNMATCHED_SCHEMA)
-        return rows.join(runs, "run_id", "left_semi").join(withdrawn, "file_location", "left_anti")
+        return without_files(of_runs(rows, runs), of_runs(self.withdrawn(), self.closed_runs()))
 
     # quarantine -----------------------------------------------------------
     def quarantine(self) -> DataFrame:
@@ -264,8 +277,7 @@ class SalesStore:
         runs = self.closed_runs()
         if run_id:
             runs = runs.union(self.spark.range(1).select(F.lit(run_id).alias("run_id")))
-        withdrawn = self.withdrawn().join(runs, "run_id", "left_semi").select("file_location")
-        return self.fact(schema).join(runs, "run_id", "left_semi").join(withdrawn, "file_location", "left_anti")
+        return without_files(of_runs(self.fact(schema), runs), of_runs(self.withdrawn(), runs))
 
     def fact_schema(self) -> T.StructType:
         """The columns of the stored fact; months are text, though they look like dates."""
@@ -305,7 +317,7 @@ class SalesStore:
             .groupBy("month")
             .agg(F.max_by("run_id", "closed_id").alias("last_run"))
         )
-        return df.join(last, (F.col("run_id") == F.col("last_run")) & F.col(month).eqNullSafe(F.col("month")), "left_semi")
+        return df.join(F.broadcast(last), (F.col("run_id") == F.col("last_run")) & F.col(month).eqNullSafe(F.col("month")), "left_semi")
 
     def customer_monthly(self) -> DataFrame:
         df = self._monthly("customer_monthly", CUSTOMER_MONTHLY_SCHEMA, "sales_date_month")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import ledger as lo
 from tillflow.operators import marts as mo
 from tillflow.plans.batch import Dimensions, build_monthly, run_id_of
-from tillflow.plans.store import CLOSE_PHASE, SalesStore
+from tillflow.plans.store import CLOSE_PHASE, SalesStore, of_runs
 from tillflow.schema import CLOSED, ENRICHED_COLUMNS
 
 
@@ -39,7 +39,7 @@ def withdraw_file(
         return False
     run_id = f"{run_id_of(run_time)}-{uuid.uuid4().hex[:8]}"
     schema = store.fact_schema()
-    touched = store.fact(schema).where(here).join(store.closed_runs(), "run_id", "left_semi")
+    touched = of_runs(store.fact(schema).where(here), store.closed_runs())
     touched = store.write_run_table(touched.select("sales_month", F.col("run_id").alias("taken_by")).distinct(), "touched", run_id)
     store.write_withdrawn(taken.select("file_location"), run_id)
 
