@@ -9,6 +9,7 @@ tables; nothing is sampled or capped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tillflow.plans.enrichment import hot_customers, needs_hot_key_split
 from tillflow.plans.ingest import Ingested, ingest
 from tillflow.plans.sizing import broadcast_if_bounded
 from tillflow.plans.workspace import new_work_dir
-from tillflow.schema import ENRICHED_COLUMNS
+from tillflow.schema import CUSTOMER_DETAIL_COLUMNS, ENRICHED_COLUMNS
 from tillflow.sources.tables import RetailTables
 
 INCENTIVE_RATE = Decimal("0.05")
@@ -63,15 +64,15 @@ def enriched_sales(spark: SparkSession, folder: str, carry: tuple[str, ...] | No
     return eo.enrich_sales(sales, shoppers, t.shops, t.sales_team, carry, hot)
 
 
-def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched sales written once to the shared checkpoint folder.
+def _enriched_table(spark: SparkSession, folder: str, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
+    """The enriched sales, or only these ``columns`` of them, written once to the shared checkpoint folder.
 
     For reports that read the enriched sales more than once (an aggregate
     joined back, several marts side by side): each branch then scans the
     written table instead of parsing every landed line again.
     """
     path = new_work_dir(spark, "enriched")
-    enriched_sales(spark, folder).select(*ENRICHED_COLUMNS).write.parquet(path)
+    enriched_sales(spark, folder).select(*columns).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -229,7 +230,7 @@ def sales_team_incentive_flat(spark: SparkSession, folder: str) -> DataFrame:
 def customer_month_total(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with its customer's monthly total; the totals are written
     and broadcast back when their count is within the bound."""
-    detail = mo.customer_detail_mart(_enriched_table(spark, folder))
+    detail = mo.customer_detail_mart(_enriched_table(spark, folder, CUSTOMER_DETAIL_COLUMNS))
     path = new_work_dir(spark, "month-totals")
     mo.customer_month_totals(detail).write.parquet(path)
     totals, _ = broadcast_if_bounded(spark.read.parquet(path), MAX_BROADCAST_TOTALS)
