@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillflow.llm.passages import _compare_strings, anchored_runs, remove_repeats
+from tillflow.llm.passages import RUN_BYTES, _compare_strings, anchored_runs, copied_runs, remove_repeats
 
 
 def by_hand(docs, length):
@@ -70,3 +70,14 @@ def test_strings_of_a_common_anchor_leave_in_small_batches():
     texts = [sum(map(len, batch.column("texts").drop_null().to_pylist())) for batch in batches]
     assert sum(texts) == n * 81 * 100
     assert max(texts) < 6_000_000
+
+
+def test_runs_leave_their_text_a_few_at_a_time():
+    raw = np.random.default_rng(3).integers(97, 123, 1 << 20).astype(np.uint8)
+    starts, strings, _ = anchored_runs(raw, np.array([0, len(raw)]), 100)
+    lengths = strings + 99
+    pieces = list(copied_runs(raw, starts, lengths))
+    assert len(pieces) > 2
+    assert max(len(spans) for _, _, spans in pieces) <= RUN_BYTES + lengths.max()
+    copied = [spans[a:b].tobytes() for _, ends, spans in pieces for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    assert copied == [raw[a : a + n].tobytes() for a, n in zip(starts, lengths, strict=True)]

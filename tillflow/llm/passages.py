@@ -34,6 +34,9 @@ SHORTEST = 32
 #: Strings that travel in one Arrow batch, and runs to compare for each part of the strings that meet across buckets.
 STRINGS_AT_ONCE, RUNS_PER_PART = 50_000, 10_000
 
+#: Bytes of runs that are copied out of texts at a time. Runs overlap, so together they can be several times their text.
+RUN_BYTES = 1 << 20
+
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0xD1342543DE82EF95
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -137,6 +140,15 @@ def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield held.append_column("repeats", pa.array([False]))
 
 
+def copied_runs(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The bytes of each run raw[start:start + length], about RUN_BYTES at a time: which runs, where each ends (from 0), their bytes."""
+    group = np.cumsum(lengths) // RUN_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(starts)]
+    for first, last in zip(edges[:-1], edges[1:], strict=True):
+        some = slice(first, last)
+        yield some, np.append(0, np.cumsum(lengths[some])), raw[ranges(starts[some], lengths[some])]
+
+
 def _with_text(edges: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """The runs in `edges` with the bytes they span."""
 
@@ -146,12 +158,12 @@ def _with_text(edges: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             runs = batch.column("runs")
             owner = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
             anchor, start, strings = runs.flatten().flatten()
-            lengths = strings.to_numpy().astype(np.int64) + length - 1
-            spans = raw[ranges(offsets[owner] + start.to_numpy(), lengths)]
-            ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
-            body = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(spans)])
             ids = batch.column("doc_id").take(pa.array(owner))
-            yield pa.record_batch([anchor, ids, start, body], names=["anchor", "doc_id", "start", "body"])
+            lengths = strings.to_numpy().astype(np.int64) + length - 1
+            for some, ends, spans in copied_runs(raw, offsets[owner] + start.to_numpy(), lengths):
+                buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spans)]
+                body = pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+                yield pa.record_batch([anchor[some], ids[some], start[some], body], names=["anchor", "doc_id", "start", "body"])
 
     by_doc = edges.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "strings")).alias("runs"))
     return docs.select("doc_id", "text").join(by_doc, "doc_id").mapInArrow(of, "anchor long, doc_id long, start int, body binary")
@@ -275,7 +287,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         edges = np.zeros(len(text) + 1, np.int32)
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + strings + length - 1, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges, out=edges)[:-1] > 0
         return int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0]), np.frombuffer(text, np.uint8)[~gone].tobytes()
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
