@@ -1,5 +1,7 @@
 """Line splitting against a brute-force character walk, on hand-picked and generated lines."""
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -83,3 +85,18 @@ def test_quoted_field_of_any_length(spark):
         line = '1,"' + "x" * size + ',""",2'
         row = spark.createDataFrame([(line,)], "line string").select(split_csv_values(F.col("line"))).first()[0]
         assert row == ["1", "x" * size + ',"', "2"]
+
+
+def test_lines_without_quotes_skip_the_quoting_rules(spark):
+    lines = spark.range(100_000).select(F.concat_ws(",", *[F.col("id")] * 30).alias("line"))
+    quoted = lines.select(F.concat(F.lit('"",'), "line").alias("line"))
+
+    def seconds(frame):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert frame.select(F.size(split_csv_values(F.col("line"))).alias("n")).agg(F.min("n")).first()[0] >= 30
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(lines) < 0.8 * seconds(quoted)

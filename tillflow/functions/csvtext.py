@@ -28,7 +28,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one carriage return at the very end of the line."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), F.regexp_replace(line, "\r\\z", "")).otherwise(line)
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -44,9 +44,12 @@ def _unquote(field: Column) -> Column:
 
 
 def split_csv_names(line: Column) -> Column:
-    """Split a header line into its names; empty names stay empty strings."""
+    """Split a header line into its names; empty names stay empty strings.
+
+    Most lines hold no quote, and then every comma splits, which takes a fraction of the time.
+    """
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
 def split_csv_values(line: Column) -> Column:
