@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillflow.llm import backoff
 from tillflow.llm.backoff import backoff_scores
 from tillflow.llm.queries import language_model_scores
+from tillflow.llm.textbytes import Words
 from tillflow.llm.toxicity import score_toxicity, train
 
 
@@ -29,7 +31,7 @@ def by_hand(texts, order, min_count, cost):
     return [sum(score(tuple(w[max(0, i + 1 - order) : i + 1])) for i in range(len(w))) for w in split]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_brute_force(spark, monkeypatch, order):
     monkeypatch.setattr(backoff, "CHUNK_BYTES", 1500)
     monkeypatch.setattr(backoff, "TABLE_ENTRIES", 700)
@@ -51,6 +53,14 @@ def test_corpus_model_looks_two_words_back(spark, scratch):
     assert np.allclose([found[i] for i in range(len(texts))], by_hand(texts, 3, 2, 0.4))
 
 
+def test_triples_around_rare_pairs_are_not_sent():
+    words = Words(pa.array(["a b c d", "b c d"]))
+    pairs = np.array([0, 1, 2, 2, 0, 2, 2])  # how often the pair that ends at each word occurs
+    last, hashes = backoff._sendable(words, 3, pairs, 2)
+    assert last.tolist() == [3, 6] and hashes[0] == hashes[1]
+    assert backoff._sendable(words, 3, pairs, 1)[0].tolist() == [2, 3, 6]
+
+
 def test_empty_corpus(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     row = backoff_scores(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
